@@ -11,8 +11,12 @@ The rules are deliberately naive and kept as the collector applies them:
 * verdict: ``missing`` for a NULL price, ``unparseable`` when no amount can be
   read, otherwise ``ok`` (zero is a valid price).
 
-All are plain column expressions, so they also work on lambda variables
-inside ``transform``/``filter`` over arrays of offers.
+Each rule costs one regular expression per price: ``currency_token`` and
+``amount_digits`` read the text, and the rest is plain string arithmetic on
+their results. They are column expressions, so they also work on lambda
+variables inside ``transform`` over arrays of offers; there, compute the two
+tokens in one ``transform`` and derive the rest in the next, because Spark
+does not share repeated subexpressions inside a lambda.
 """
 
 from __future__ import annotations
@@ -25,6 +29,41 @@ MISSING = "missing"
 UNPARSEABLE = "unparseable"
 
 
+def currency_token(price: Column) -> Column:
+    """``$``, a three-capital code, or '' at the start of the text after white space."""
+    return F.regexp_extract(price, r"(?U)^\s*(\$|[A-Z]{3})", 1)
+
+
+def currency_from_token(price: Column, token: Column) -> Column:
+    """Source currency from ``currency_token``: NULL price, USD, or the code."""
+    return (
+        F.when(price.isNull(), F.lit(None).cast("string"))
+        .when((token == "") | (token == "$"), F.lit("USD"))
+        .otherwise(token)
+    )
+
+
+def amount_digits(price: Column) -> Column:
+    """The ASCII digits and dots of the text, in order."""
+    return F.regexp_replace(price, r"[^0-9.]", "")
+
+
+def amount_from_digits(digits: Column) -> Column:
+    """The number the kept characters spell, or NULL without a digit or with two dots."""
+    dots = F.length(digits) - F.length(F.replace(digits, F.lit("."), F.lit("")))
+    readable = (dots <= 1) & (F.length(digits) > dots)
+    return F.when(readable, digits.try_cast("double"))
+
+
+def verdict_from_amount(price: Column, amount: Column) -> Column:
+    """``ok``, ``missing`` or ``unparseable`` given the parsed amount."""
+    return (
+        F.when(price.isNull(), F.lit(MISSING))
+        .when(amount.isNull(), F.lit(UNPARSEABLE))
+        .otherwise(F.lit(OK))
+    )
+
+
 def strip_leading_space(text: Column) -> Column:
     """Drop leading Unicode white space (no-break space included)."""
     return F.regexp_replace(text, r"(?U)^\s+", "")
@@ -32,21 +71,12 @@ def strip_leading_space(text: Column) -> Column:
 
 def source_currency(price: Column) -> Column:
     """Three-letter source currency of a price text by the prefix rule."""
-    rest = strip_leading_space(price)
-    code = F.regexp_extract(rest, r"^([A-Z]{3})", 1)
-    return (
-        F.when(price.isNull(), F.lit(None).cast("string"))
-        .when(rest.startswith("$"), F.lit("USD"))
-        .when(code != "", code)
-        .otherwise(F.lit("USD"))
-    )
+    return currency_from_token(price, currency_token(price))
 
 
 def parsed_amount(price: Column) -> Column:
     """Numeric amount of a price text, or NULL when it cannot be read."""
-    digits = F.regexp_replace(price, r"[^0-9.]", "")
-    readable = digits.rlike(r"^[0-9]*\.?[0-9]*$") & digits.rlike(r"[0-9]")
-    return F.when(readable, digits.try_cast("double"))
+    return amount_from_digits(amount_digits(price))
 
 
 def is_usable(price: Column) -> Column:
@@ -56,11 +86,7 @@ def is_usable(price: Column) -> Column:
 
 def verdict(price: Column) -> Column:
     """``ok``, ``missing`` or ``unparseable`` for one offer's price text."""
-    return (
-        F.when(price.isNull(), F.lit(MISSING))
-        .when(parsed_amount(price).isNull(), F.lit(UNPARSEABLE))
-        .otherwise(F.lit(OK))
-    )
+    return verdict_from_amount(price, parsed_amount(price))
 
 
 def whole_number(text: Column) -> Column:

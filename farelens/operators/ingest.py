@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.money import round_cents
-from farelens.functions.prices import OK, parsed_amount, source_currency, verdict, whole_number
+from farelens.functions.prices import (
+    OK,
+    amount_digits,
+    amount_from_digits,
+    currency_from_token,
+    currency_token,
+    verdict_from_amount,
+    whole_number,
+)
 
 # Offers kept per search attempt, in source order.
 OFFER_CAP = 10
@@ -44,31 +52,48 @@ REQUEST_KEYS = [
 ]
 
 
-def _offer(flight: Column, pos: Column) -> Column:
-    price = flight["price"]
+FLIGHT_FIELDS = ["name", "price", "departure", "arrival", "duration", "stops", "is_best"]
+
+
+def _capped_attempt(attempt: Column, rank: Column, cap: int) -> Column:
+    return F.struct(
+        rank.alias("mode_rank"),
+        attempt["mode"].alias("mode"),
+        attempt["error"].alias("error"),
+        F.coalesce(F.array_size(attempt["flights"]), F.lit(0)).alias("n_flights"),
+        F.slice(attempt["flights"], 1, cap).alias("flights"),
+    )
+
+
+def _read_offer(flight: Column, pos: Column) -> Column:
+    # The two regular expressions of each price, once.
     return F.struct(
         pos.alias("pos"),
-        flight["name"].alias("name"),
-        price.alias("price"),
-        flight["departure"].alias("departure"),
-        flight["arrival"].alias("arrival"),
-        flight["duration"].alias("duration"),
-        flight["stops"].alias("stops"),
-        flight["is_best"].alias("is_best"),
-        source_currency(price).alias("src_currency"),
-        parsed_amount(price).alias("amount"),
-        verdict(price).alias("verdict"),
+        *[flight[c].alias(c) for c in FLIGHT_FIELDS],
+        currency_token(flight["price"]).alias("token"),
+        amount_digits(flight["price"]).alias("digits"),
     )
 
 
-def _attempt(attempt: Column, rank: Column, cap: int) -> Column:
-    capped = F.slice(attempt["flights"], 1, cap)
+def _finish_offer(offer: Column) -> Column:
+    amount = amount_from_digits(offer["digits"])
     return F.struct(
-        rank.alias("mode_rank"),
+        offer["pos"].alias("pos"),
+        *[offer[c].alias(c) for c in FLIGHT_FIELDS],
+        currency_from_token(offer["price"], offer["token"]).alias("src_currency"),
+        amount.alias("amount"),
+        verdict_from_amount(offer["price"], amount).alias("verdict"),
+    )
+
+
+def _parsed_attempt(attempt: Column) -> Column:
+    offers = F.transform(F.transform(attempt["flights"], _read_offer), _finish_offer)
+    return F.struct(
+        attempt["mode_rank"].alias("mode_rank"),
         attempt["mode"].alias("mode"),
         attempt["error"].alias("error"),
-        F.coalesce(F.array_size(attempt["flights"]), F.lit(0)).alias("n_flights"),
-        F.transform(capped, _offer).alias("offers"),
+        attempt["n_flights"].alias("n_flights"),
+        offers.alias("offers"),
     )
 
 
@@ -79,11 +104,16 @@ def distinct_requests(responses: DataFrame, cap: int = OFFER_CAP) -> DataFrame:
     ``n_flights`` (size of the full list) and ``offers``: the first ``cap``
     flights with ``pos``, their fields and the parsed price
     (``src_currency``, ``amount``, ``verdict``).
+
+    Copies are removed on the capped text fields (a hash ``distinct`` with
+    no floating-point keys to normalise); prices are parsed afterwards, once
+    per distinct request.
     """
     if cap > ID_STRIDE:
         raise ValueError(f"offer cap {cap} exceeds the id stride {ID_STRIDE}")
-    attempts = F.transform("attempts", lambda a, r: _attempt(a, r, cap))
-    return responses.select(*REQUEST_KEYS, attempts.alias("attempts")).distinct()
+    capped = F.transform("attempts", lambda a, r: _capped_attempt(a, r, cap))
+    unique = responses.select(*REQUEST_KEYS, capped.alias("attempts")).distinct()
+    return unique.select(*REQUEST_KEYS, F.transform("attempts", _parsed_attempt).alias("attempts"))
 
 
 def _ok_offers(offers: Column) -> Column:

@@ -194,28 +194,36 @@ def _variant_type(value: Column) -> Column:
 
 
 def raw_offer_audit(fares: DataFrame) -> DataFrame:
-    """(id, issue) for fares whose JSON audit copy is missing, broken or disagrees."""
+    """(id, issue) for fares whose JSON audit copy is missing, broken or disagrees.
+
+    Each copy is parsed once into a variant; the typed fields are read from
+    it in a second projection and the issues in a third, so the parse is
+    never repeated. No filter is placed on the issues (an empty list simply
+    explodes to no rows), because pushing one down would copy the whole
+    parse into the filter.
+    """
     text = F.regexp_replace(F.col("raw_offer"), _NON_FINITE_TOKEN, "$1null$3")
-    doc = F.call_function("try_parse_json", text)
-    is_object = F.coalesce(_variant_type(doc).startswith("OBJECT"), F.lit(False))
-    price_v = F.call_function("variant_get", doc, F.lit("$.price_usd"))
-    price_type = _variant_type(price_v)
-    numeric = F.coalesce(
-        F.exists(F.array(*[price_type.startswith(t) for t in _NUMERIC_VARIANTS]), lambda b: b), F.lit(False)
+    parsed = fares.select("id", "price_total", "airline", "raw_offer", F.call_function("try_parse_json", text).alias("doc"))
+    doc = F.col("doc")
+    price_type = _variant_type(F.call_function("variant_get", doc, F.lit("$.price_usd")))
+    numeric = F.coalesce(F.exists(F.array(*[price_type.startswith(t) for t in _NUMERIC_VARIANTS]), lambda b: b), F.lit(False))
+    name_is_text = _variant_type(F.call_function("variant_get", doc, F.lit("$.name"))) == "STRING"
+    typed = parsed.select(
+        "id",
+        "price_total",
+        "airline",
+        F.col("raw_offer").isNull().alias("is_missing"),
+        F.coalesce(_variant_type(doc).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        F.when(numeric, F.call_function("try_variant_get", doc, F.lit("$.price_usd"), F.lit("double"))).alias("price"),
+        F.when(name_is_text, F.call_function("try_variant_get", doc, F.lit("$.name"), F.lit("string"))).alias("name"),
     )
-    price = F.when(numeric, F.call_function("try_variant_get", doc, F.lit("$.price_usd"), F.lit("double")))
+    price, total = F.col("price"), F.col("price_total")
     finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
-    total = F.col("price_total")
-    price_mismatch = F.when(
-        finite,
-        total.isNull() | (price != total),
-    ).otherwise(total.isNotNull())
-    name_v = F.call_function("variant_get", doc, F.lit("$.name"))
-    name_text = F.when(_variant_type(name_v) == "STRING", F.call_function("variant_get", doc, F.lit("$.name"), F.lit("string")))
-    name_mismatch = F.coalesce(name_text != F.coalesce(F.col("airline"), F.lit("")), F.lit(True))
+    price_mismatch = F.when(finite, total.isNull() | (price != total)).otherwise(total.isNotNull())
+    name_mismatch = F.coalesce(F.col("name") != F.coalesce(F.col("airline"), F.lit("")), F.lit(True))
     issues = (
-        F.when(F.col("raw_offer").isNull(), F.array(F.lit("missing")))
-        .when(~is_object, F.array(F.lit("invalid")))
+        F.when(F.col("is_missing"), F.array(F.lit("missing")))
+        .when(~F.col("is_object"), F.array(F.lit("invalid")))
         .otherwise(
             F.filter(
                 F.array(
@@ -226,7 +234,7 @@ def raw_offer_audit(fares: DataFrame) -> DataFrame:
             )
         )
     )
-    return fares.select("id", F.explode(issues).alias("issue"))
+    return typed.select("id", F.explode(issues).alias("issue"))
 
 
 def offer_quality_daily(requests: DataFrame) -> DataFrame:

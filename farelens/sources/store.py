@@ -134,7 +134,10 @@ def prepare_fetch_log(log: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, replace: bool) -> None:
-    writer = df.write.partitionBy(*PARTITION_COLUMNS)
+    # Rebalance on the partition columns: adaptive execution then packs small
+    # days into few files and splits a large day over several tasks, instead
+    # of every task writing a small file for every day it holds.
+    writer = df.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -101,7 +101,8 @@ def merge_updates(spark: SparkSession, updates: DataFrame, table_dir: str, schem
     )
     merged = kept.unionByName(changed).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", day)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
         .parquet(table_dir)
