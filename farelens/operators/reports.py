@@ -183,20 +183,34 @@ def latest_snapshot(enriched: DataFrame, region: str = ALL_REGIONS) -> DataFrame
 
 
 def region_summary(fares: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per catalog region (empty ones included): means, mins, change, routes seen."""
+    """Per catalog region (empty ones included): means, mins, change, routes seen.
+
+    Fares outside the catalog's regions are dropped with a broadcast semi
+    join, and one placeholder row per catalog region (no route, no price) is
+    added before the single aggregation, so a region without fares still
+    gets its row - no outer join against the aggregated fares is needed.
+    """
+    regions = catalog_region_names(routes)
     regional = with_region(fares.select("origin", "destination", "days_ahead", "price_total"), routes)
-    stats = regional.groupBy("region").agg(
+    listed = regional.join(regions, "region", "left_semi")
+    placeholders = regions.select(
+        "region",
+        F.lit(None).cast("string").alias("origin"),
+        F.lit(None).cast("string").alias("destination"),
+        F.lit(None).cast("int").alias("days_ahead"),
+        F.lit(None).cast("double").alias("price_total"),
+    )
+    stats = listed.unionByName(placeholders).groupBy("region").agg(
         *_horizon_means(),
         *_horizon_mins(),
         F.count_distinct("origin", "destination").alias("n_routes"),
     )
-    joined = catalog_region_names(routes).join(stats, "region", "left")
-    return joined.select(
+    return stats.select(
         "region",
         *[f"avg_t{h}" for h in HORIZONS],
         *[f"min_t{h}" for h in HORIZONS],
         change_nonzero(F.col("avg_t7"), F.col("avg_t30")).alias("delta_pct"),
-        F.coalesce("n_routes", F.lit(0)).cast("long").alias("n_routes"),
+        F.col("n_routes").cast("long").alias("n_routes"),
     )
 
 

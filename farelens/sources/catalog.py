@@ -13,9 +13,14 @@ CATALOG_COLUMNS = ["route_order", "origin", "destination", "label", "region", "d
 
 
 def current_routes(routes: DataFrame) -> DataFrame:
-    """Current catalog rows, unique on (origin, destination)."""
-    latest = F.max_by(F.struct(*CATALOG_COLUMNS), F.col("route_order")).alias("r")
-    return routes.groupBy("origin", "destination").agg(latest).select("r.*")
+    """Current catalog rows, unique on (origin, destination).
+
+    The newest ``route_order`` per route is a hash aggregate; a semi join
+    keeps the matching rows, so only the columns a caller uses are read.
+    ``route_order`` is unique in the catalog, so one row per route remains.
+    """
+    newest = routes.groupBy("origin", "destination").agg(F.max("route_order").alias("route_order"))
+    return routes.join(newest, ["origin", "destination", "route_order"], "left_semi").select(*CATALOG_COLUMNS)
 
 
 def catalog_regions(catalog: DataFrame) -> DataFrame:
