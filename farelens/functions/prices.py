@@ -64,11 +64,6 @@ def verdict_from_amount(price: Column, amount: Column) -> Column:
     )
 
 
-def strip_leading_space(text: Column) -> Column:
-    """Drop leading Unicode white space (no-break space included)."""
-    return F.regexp_replace(text, r"(?U)^\s+", "")
-
-
 def source_currency(price: Column) -> Column:
     """Three-letter source currency of a price text by the prefix rule."""
     return currency_from_token(price, currency_token(price))
@@ -79,11 +74,6 @@ def parsed_amount(price: Column) -> Column:
     return amount_from_digits(amount_digits(price))
 
 
-def is_usable(price: Column) -> Column:
-    """True when an offer has a price whose amount can be read."""
-    return price.isNotNull() & parsed_amount(price).isNotNull()
-
-
 def verdict(price: Column) -> Column:
     """``ok``, ``missing`` or ``unparseable`` for one offer's price text."""
     return verdict_from_amount(price, parsed_amount(price))

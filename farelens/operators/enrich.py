@@ -22,15 +22,14 @@ DEFAULT_HORIZON = 30
 DEFAULT_ROUTE_COUNT = 4
 
 
-def fetch_date(ts: Column | str = "fetched_at") -> Column:
+def fetch_date(ts: str = "fetched_at") -> Column:
     """The date part of a UTC timestamp without time zone."""
     return F.to_date(ts)
 
 
-def route_name(origin: Column | str = "origin", destination: Column | str = "destination") -> Column:
-    """``ORIGIN→DESTINATION``."""
-    return F.concat(F.col(origin) if isinstance(origin, str) else origin, F.lit(ROUTE_ARROW),
-                    F.col(destination) if isinstance(destination, str) else destination)
+def route_name(origin: str = "origin", destination: str = "destination") -> Column:
+    """``ORIGIN→DESTINATION`` from two code columns."""
+    return F.concat(F.col(origin), F.lit(ROUTE_ARROW), F.col(destination))
 
 
 def route_regions(routes: DataFrame) -> DataFrame:

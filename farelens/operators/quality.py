@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.enrich import fetch_date
-from farelens.operators.ingest import OK, capped_offers, with_winner
-from farelens.functions.prices import MISSING, UNPARSEABLE
+from farelens.functions.prices import MISSING, OK, UNPARSEABLE
+from farelens.operators.ingest import capped_offers, with_winner
 from farelens.sources.catalog import current_routes
 from farelens.sources.landed import converted_tickers
 from farelens.sources.tables import broadcast_if, is_bounded

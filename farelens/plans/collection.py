@@ -20,11 +20,14 @@ from farelens.functions.prices import MISSING, OK, UNPARSEABLE
 from farelens.operators import fx, ingest, planning, quality
 from farelens.sources import landed
 from farelens.sources.store import FareStore
-from farelens.sources.tables import read_table
+from farelens.sources.tables import is_bounded, read_table
 from farelens.sources.workspace import fresh_folder, shared_root
 
 log = logging.getLogger("farelens.collection")
 
+# Largest number of landed rows whose request ids are broadcast to probe the log.
+MAX_PROBE_IDS = 1_000_000
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.distinct_requests(read_table(spark, data_dir, "search_responses"))
@@ -186,6 +189,13 @@ def ingest_batch(
     store.init_tables(spark)
     requests = ingest.distinct_requests(responses, cap)
     logged = store.read_fetch_log(spark).select(F.col("id").alias("request_id"))
+    # The log grows without bound while a batch does not: when the batch's
+    # ids are few, probe the log with them (a broadcast semi join over the
+    # log's id column, no shuffle of the log) and drop the few it already
+    # holds; otherwise fall back to a plain shuffled anti join.
+    incoming = responses.select("request_id")
+    if is_bounded(incoming, MAX_PROBE_IDS):
+        logged = logged.join(F.broadcast(incoming.distinct()), "request_id", "left_semi")
     new = requests.join(logged, "request_id", "left_anti").checkpoint()
     batch_id = new.agg(F.min("request_id")).first()[0]
     if batch_id is None:

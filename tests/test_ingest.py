@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 
 import builders as B
 from farelens.operators import fx, ingest, planning
@@ -117,4 +116,3 @@ def test_search_plan_numbers_route_major(spark):
     assert first_day[0] == (0, "CCC", 7, "AAA→C ")
     assert first_day[3] == (3, "BBB", 7, "AAA→B2")
     assert all(p.departure_date == p.run_date + dt.timedelta(days=p.days_ahead) for p in plan)
-    assert not math.isnan(len(plan))
