@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.sources.store import FareStore
 from farelens.sources.tables import read_table
@@ -21,3 +22,18 @@ def fetch_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store = FareStore(fresh_folder(spark, "log-append")).init_tables(spark)
     store.append_fetch_log(read_table(spark, data_dir, "fetch_log"))
     return store.read_fetch_log(spark)
+
+
+def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the tables, append the given fares and log, create them again.
+
+    Creating tables that already exist leaves their rows alone, so the
+    counts returned (``table``, ``n_rows``) equal the rows appended.
+    """
+    store = FareStore(fresh_folder(spark, "init-tables")).init_tables(spark)
+    store.append_fares(read_table(spark, data_dir, "fares"))
+    store.append_fetch_log(read_table(spark, data_dir, "fetch_log"))
+    store.init_tables(spark)
+    fares = store.read_fares(spark).groupBy().count().select(F.lit("fares").alias("table"), F.col("count").alias("n_rows"))
+    log = store.read_fetch_log(spark).groupBy().count().select(F.lit("fetch_log").alias("table"), F.col("count").alias("n_rows"))
+    return fares.unionByName(log)

@@ -99,3 +99,32 @@ def test_health_stream_equals_batch(spark):
     streamed = _sorted(rollups.read_rollup(spark, table, rollups.HEALTH_ROLLUP))
     assert streamed == _sorted(rollups.daily_route_health(B.fetch_log(spark, rows)))
     assert sum(r[2] for r in streamed) == 12
+
+
+def test_half_written_batch_is_replaced_on_replay(spark):
+    from farelens.operators import fx
+    from farelens.operators import ingest as ops
+    from farelens.sources import store as tables
+
+    work = fresh_folder(spark, "test-replay")
+    store = FareStore(f"{work}/tables").init_tables(spark)
+    quotes = B.no_quotes(spark)
+    rows = B.responses(spark, _requests(1, 9))
+    # A first attempt wrote its fares and then failed before the log.
+    requests = ops.distinct_requests(rows)
+    rates = fx.fx_rates(quotes, requests.select("run_date"))
+    tables._write(tables.prepare_fares(ops.fare_rows(requests, rates), 1), store.fares_path, replace=True)
+    half = store.read_fares(spark).count()
+    result = ingest_batch(spark, rows, quotes, store)
+    assert result.batch_id == 1
+    assert store.read_fares(spark).count() == half
+    assert store.read_fetch_log(spark).count() == 9
+
+
+def test_init_tables_keeps_rows(spark, small_dir):
+    from farelens.plans import storage
+    from farelens.sources.tables import read_table
+
+    got = {r.table: r.n_rows for r in storage.init_tables(spark, small_dir).collect()}
+    assert got == {"fares": read_table(spark, small_dir, "fares").count(),
+                   "fetch_log": read_table(spark, small_dir, "fetch_log").count()}
