@@ -267,9 +267,14 @@ def fetch_health(log: DataFrame, latest: int = 100) -> DataFrame:
 MISSING_MARK = "–"
 
 
-def _dollars(x: Column) -> Column:
+# Money patterns: the console prints whole dollars bare, the dashboard groups thousands.
+MONEY_PATTERNS = {"console": "0", "dashboard": "#,##0"}
+
+
+def _dollars(x: Column, style: str = "console") -> Column:
+    pattern = MONEY_PATTERNS[style]
     return F.when(x.isNull(), F.lit(MISSING_MARK)).otherwise(
-        F.concat(F.lit("$"), F.call_function("format_number", x, F.lit("0")))
+        F.concat(F.lit("$"), F.call_function("format_number", x, F.lit(pattern)))
     )
 
 
@@ -279,14 +284,20 @@ def _signed_percent(x: Column) -> Column:
     )
 
 
-def report_format(summary: DataFrame) -> DataFrame:
-    """Route summary as console text: ``$1234``, ``+3.2%``, ``–`` when missing."""
+def fetch_time_label(ts: Column) -> Column:
+    """A fetch time as shown in reports, such as ``Jan 05 08:07``."""
+    return F.date_format(ts, "MMM dd HH:mm")
+
+
+def report_format(summary: DataFrame, style: str = "console") -> DataFrame:
+    """Route summary as text: ``$1234`` (``$1,234`` for the dashboard style),
+    ``+3.2%``, and ``–`` when a value is missing."""
     return summary.select(
         "region",
         "origin",
         "destination",
-        _dollars(F.col("avg_t7")).alias("t7"),
-        _dollars(F.col("avg_t30")).alias("t30"),
-        _dollars(F.col("avg_t90")).alias("t90"),
+        _dollars(F.col("avg_t7"), style).alias("t7"),
+        _dollars(F.col("avg_t30"), style).alias("t30"),
+        _dollars(F.col("avg_t90"), style).alias("t90"),
         _signed_percent(F.col("delta_pct")).alias("change"),
     )

@@ -212,11 +212,15 @@ def console_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fares = _fares(spark, data_dir)
     routes = _routes(spark, data_dir)
-    overview = reports.dataset_overview(fares).withColumn("k", F.lit(1))
+    overview = reports.dataset_overview(fares).withColumns(
+        {"k": F.lit(1), "last_fetch": reports.fetch_time_label(F.col("last_fetch"))}
+    )
     summary = reports.report_format(reports.route_summary(fares, routes))
     regional = reports.regional_prices(fares, routes)
     trend = reports.price_trend(fares, read_table(spark, data_dir, "watchlist"))
-    recent = reports.recent_fetch_log(read_table(spark, data_dir, "fetch_log"), 20).withColumn("newest_first", -F.col("id"))
+    recent = reports.recent_fetch_log(read_table(spark, data_dir, "fetch_log"), 20).withColumns(
+        {"newest_first": -F.col("id"), "fetched_at": reports.fetch_time_label(F.col("fetched_at"))}
+    )
     parts = [
         _text_rows("overview", 0, overview, ["n_records", "n_routes", "n_obs_days", "last_fetch"], ["k"]),
         _text_rows("route_summary", 1, summary, ["region", "origin", "destination", "t7", "t30", "t90", "change"], ["region", "origin", "destination"]),

@@ -104,3 +104,12 @@ def test_report_format(spark):
     )
     got = [(r.t7, r.t30, r.t90, r.change) for r in reports.report_format(df).collect()]
     assert got == [("$1234", "–", "$99", "+3.2%"), ("$5", "$5", "–", "-12.0%"), ("$5", "$5", "–", "+0.0%"), ("–", "–", "–", "–")]
+
+
+def test_dashboard_money_and_time_labels(spark):
+    df = spark.createDataFrame([("Europe", "AAA", "BBB", 1234.0, 99.0, None, None)],
+                               "region string, origin string, destination string, avg_t7 double, avg_t30 double, avg_t90 double, delta_pct double")
+    row = reports.report_format(df, style="dashboard").collect()[0]
+    assert (row.t7, row.t30, row.t90, row.change) == ("$1,234", "$99", "–", "–")
+    stamp = spark.createDataFrame([(dt.datetime(2025, 1, 5, 8, 7, 9),)], "t timestamp_ntz")
+    assert stamp.select(reports.fetch_time_label(F.col("t"))).collect()[0][0] == "Jan 05 08:07"
