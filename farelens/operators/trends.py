@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.demand import change_kpi, change_nonzero, demand_label, direction
 from farelens.functions.money import exact_mean, exact_sum, mean_from_parts, mean_when
-from farelens.operators.enrich import fetch_date, route_regions, with_region
+from farelens.operators.enrich import fetch_date, with_region
 
 ROUTE_HORIZON = ["origin", "destination", "days_ahead"]
 
