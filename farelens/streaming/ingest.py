@@ -12,6 +12,8 @@ final tables equal the batch job's over the same input.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,10 @@ from farelens.plans.collection import ingest_batch
 from farelens.sources.schemas import SEARCH_RESPONSES
 from farelens.sources.store import FareStore
 
+# Landed files per micro-batch: bounds each batch (and the ids it probes the
+# log with) when a large backlog is ingested after a pause.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def start_incremental_ingest(
     spark: SparkSession,
@@ -27,7 +33,7 @@ def start_incremental_ingest(
     store: FareStore,
     checkpoint_dir: str,
     file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has landed, then stops.
@@ -48,7 +54,7 @@ def start_incremental_ingest(
 
     writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName(f"farelens_ingest_{abs(hash(checkpoint_dir)) % 10**8}").start()
+    return writer.queryName(f"farelens_ingest_{zlib.crc32(checkpoint_dir.encode()):08x}").start()
 
 
 def run_incremental_ingest(
@@ -58,7 +64,7 @@ def run_incremental_ingest(
     store: FareStore,
     checkpoint_dir: str,
     file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Process all landed files not yet ingested, then return the fares table."""
     query = start_incremental_ingest(

@@ -153,7 +153,7 @@ def start_daily_rollup(
     table_dir: str,
     checkpoint_dir: str,
     file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``table_dir`` holding the daily fare rollup of the landed fare files."""
@@ -167,7 +167,7 @@ def start_health_rollup(
     table_dir: str,
     checkpoint_dir: str,
     file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``table_dir`` holding the daily health per route of the landed log files."""
