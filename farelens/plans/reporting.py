@@ -203,10 +203,10 @@ def _text_rows(section: str, order: int, df: DataFrame, columns: list[str], sort
 
 
 def console_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The console report as text lines: overview, route summary, regional
-    prices, watch-list trend and the 20 newest log rows (without id).
+    """The console report as numbered text lines, section by section.
 
-    Each section is an aggregate (one row per route, region or watch-list
+    Sections: overview, route summary, regional prices, watch-list trend and
+    the 20 newest log rows (without id). Each section is an aggregate (one row per route, region or watch-list
     day), so numbering its lines in one window is bounded by the report's
     own size, not by the fares.
     """
