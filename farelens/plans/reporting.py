@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.operators import enrich, reports, revenue, sketches, trends
+from farelens.operators import dashboard, enrich, reports, revenue, sketches, trends
 from farelens.sources.catalog import current_routes
 from farelens.sources.tables import read_table
+from farelens.sources.workspace import shared_root
 
 
 def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,28 +245,29 @@ def dashboard_refresh(
     """One dashboard refresh for the chosen horizon, region and routes.
 
     Returns every view as rows of ``(view, payload)`` with the view's row as
-    JSON: KPIs, route and region trends, latest snapshot, region summary,
-    demand ranking, route detail of the chosen region and fetch health.
+    JSON: overview, KPIs, route and region trends, latest snapshot, region
+    summary, demand ranking, route detail of the chosen region and fetch
+    health. All fare views read one shared daily rollup (see
+    ``operators.dashboard``), checkpointed once, so the fares are scanned
+    and shuffled once per refresh.
     """
-    fares = _fares(spark, data_dir)
     routes = _routes(spark, data_dir)
-    log = read_table(spark, data_dir, "fetch_log")
-    enriched = enrich.fares_enriched(fares, routes)
-    chosen = enrich.default_routes(enrich.fares_filter(enriched, horizon, region)) if selected is None else selected
-    summary = reports.region_summary(fares, routes)
-    detail = reports.route_detail(enriched, routes)
-    if region != enrich.ALL_REGIONS:
-        detail = detail.where(F.col("region") == region)
+    shared_root(spark)
+    # Materialised once in the shared folder: otherwise Catalyst pushes each
+    # view's filters below the rollup and every view scans the fares again.
+    rollup = dashboard.fare_rollup(enrich.fares_enriched(_fares(spark, data_dir), routes)).checkpoint()
+    chosen = dashboard.default_routes(rollup, horizon, region) if selected is None else selected
+    summary = dashboard.region_summary(rollup, routes)
     views = {
-        "overview": reports.dataset_overview(fares),
-        "kpis": reports.network_kpis(fares),
-        "route_trend": reports.route_daily_avg(enriched, chosen, horizon),
-        "region_trend": reports.region_daily_avg(enriched, horizon, region),
-        "latest_snapshot": reports.latest_snapshot(enriched, region),
+        "overview": dashboard.overview(rollup),
+        "kpis": dashboard.kpis(rollup),
+        "route_trend": dashboard.route_trend(rollup, chosen, horizon),
+        "region_trend": dashboard.region_trend(rollup, horizon, region),
+        "latest_snapshot": dashboard.latest_snapshot(rollup, region),
         "region_summary": summary,
         "demand_ranking": reports.demand_ranking(summary),
-        "route_detail": detail,
-        "fetch_health": reports.fetch_health(log),
+        "route_detail": dashboard.route_detail(rollup, routes, region),
+        "fetch_health": reports.fetch_health(read_table(spark, data_dir, "fetch_log")),
     }
     out = None
     for name, view in views.items():
