@@ -1,6 +1,6 @@
-"""Dashboard views computed from one shared rollup of the fares.
+"""Dashboard and console views computed from one shared rollup of the fares.
 
-A dashboard refresh shows many views of the same fares: KPIs, trends, a
+A dashboard refresh (or a console report) shows many views of the same fares: KPIs, trends, a
 snapshot, regional tables. Instead of scanning and shuffling the fares once
 per view, the fares are rolled up once per (day, region, route, horizon)
 into exact partial sums (decimal cents, counts, minimum, latest fetch), and
@@ -140,3 +140,43 @@ def route_detail(rollup: DataFrame, routes: DataFrame, region: str = ALL_REGIONS
         demand_label(delta, null_as_neutral=False).alias("demand"),
         delta.alias("delta_pct"),
     ).orderBy("region", "route")
+
+
+def route_summary(rollup: DataFrame) -> DataFrame:
+    """Whole-dollar mean at 7, 30 and 90 days per route and the rounded change."""
+    from farelens.functions.demand import change_rounded
+    from farelens.functions.money import whole_dollars
+
+    means = rollup.groupBy("region", "origin", "destination").agg(*_horizon_means())
+    rounded = means.select(
+        "region", "origin", "destination", *[whole_dollars(F.col(f"avg_t{h}")).alias(f"avg_t{h}") for h in HORIZONS]
+    ).where(F.coalesce(*[F.col(f"avg_t{h}") for h in HORIZONS]).isNotNull())
+    return rounded.select(
+        "*", change_rounded(F.col("avg_t7"), F.col("avg_t30")).alias("delta_pct")
+    ).orderBy("region", "origin", "destination")
+
+
+def regional_prices(rollup: DataFrame) -> DataFrame:
+    """Per observed region: offer-weighted means and mins per horizon, routes, rows."""
+    return rollup.groupBy("region").agg(
+        *_horizon_means(),
+        *_horizon_mins(),
+        F.count_distinct("origin", "destination").alias("n_routes"),
+        F.sum("n_rows").cast("long").alias("n_obs"),
+    )
+
+
+def price_trend(rollup: DataFrame, watchlist: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Daily whole-dollar mean and min at one horizon for each watch-list route."""
+    from farelens.functions.money import whole_dollars
+    from farelens.sources.tables import bounded_broadcast
+
+    listed = bounded_broadcast(watchlist.select("list_order", "origin", "destination", "name"))
+    watched = rollup.where(F.col("days_ahead") == horizon).join(listed, ["origin", "destination"])
+    daily = watched.groupBy("list_order", "origin", "destination", "name", "fetch_date").agg(
+        _mean().alias("avg_fare"), F.min("low").alias("min_fare")
+    )
+    return daily.select(
+        "list_order", "origin", "destination", "name", "fetch_date",
+        whole_dollars(F.col("avg_fare")).alias("avg_fare"), whole_dollars(F.col("min_fare")).alias("min_fare"),
+    ).orderBy("list_order", "fetch_date")

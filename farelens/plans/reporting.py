@@ -207,18 +207,21 @@ def console_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The console report as numbered text lines, section by section.
 
     Sections: overview, route summary, regional prices, watch-list trend and
-    the 20 newest log rows (without id). Each section is an aggregate (one row per route, region or watch-list
-    day), so numbering its lines in one window is bounded by the report's
-    own size, not by the fares.
+    the 20 newest log rows (without id). Each section is an aggregate (one
+    row per route, region or watch-list day), so numbering its lines in one
+    window is bounded by the report's own size, not by the fares. All fare
+    sections read one checkpointed rollup, so the fares are scanned once.
     """
-    fares = _fares(spark, data_dir)
     routes = _routes(spark, data_dir)
-    overview = reports.dataset_overview(fares).withColumns(
+    shared_root(spark)
+    # One checkpointed rollup feeds every fare section (see dashboard_refresh).
+    rollup = dashboard.fare_rollup(enrich.fares_enriched(_fares(spark, data_dir), routes)).checkpoint()
+    overview = dashboard.overview(rollup).withColumns(
         {"k": F.lit(1), "last_fetch": reports.fetch_time_label(F.col("last_fetch"))}
     )
-    summary = reports.report_format(reports.route_summary(fares, routes))
-    regional = reports.regional_prices(fares, routes)
-    trend = reports.price_trend(fares, read_table(spark, data_dir, "watchlist"))
+    summary = reports.report_format(dashboard.route_summary(rollup))
+    regional = dashboard.regional_prices(rollup)
+    trend = dashboard.price_trend(rollup, read_table(spark, data_dir, "watchlist"))
     recent = reports.recent_fetch_log(read_table(spark, data_dir, "fetch_log"), 20).withColumns(
         {"newest_first": -F.col("id"), "fetched_at": reports.fetch_time_label(F.col("fetched_at"))}
     )

@@ -28,3 +28,7 @@ def test_views_equal_reports(spark, mid_dir, odd_dir, which):
     _same(dashboard.latest_snapshot(rollup), reports.latest_snapshot(enriched))
     _same(dashboard.region_summary(rollup, routes), reports.region_summary(fares, routes))
     _same(dashboard.route_detail(rollup, routes), reports.route_detail(enriched, routes))
+    _same(dashboard.route_summary(rollup), reports.route_summary(fares, routes))
+    _same(dashboard.regional_prices(rollup), reports.regional_prices(fares, routes))
+    watchlist = read_table(spark, folder, "watchlist")
+    _same(dashboard.price_trend(rollup, watchlist), reports.price_trend(fares, watchlist))
