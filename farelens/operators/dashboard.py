@@ -108,7 +108,9 @@ def latest_snapshot(rollup: DataFrame, region: str = ALL_REGIONS) -> DataFrame:
 def region_summary(rollup: DataFrame, routes: DataFrame) -> DataFrame:
     """Per catalog region, empty ones included: means, mins, change, routes seen."""
     regions = catalog_region_names(routes)
-    listed = rollup.join(regions, "region", "left_semi").select("region", "origin", "destination", "days_ahead", "cents", "n", "low")
+    listed = rollup.join(regions, "region", "left_semi").select(
+        "region", "origin", "destination", "days_ahead", "cents", "n", "low"
+    )
     placeholders = regions.select(
         "region",
         *[F.lit(None).cast(t).alias(c) for c, t in (("origin", "string"), ("destination", "string"), ("days_ahead", "int"),

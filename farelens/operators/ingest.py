@@ -51,7 +51,6 @@ REQUEST_KEYS = [
     "days_ahead",
 ]
 
-
 FLIGHT_FIELDS = ["name", "price", "departure", "arrival", "duration", "stops", "is_best"]
 
 
@@ -341,7 +340,9 @@ def _log_columns(decided: DataFrame) -> DataFrame:
         "days_ahead",
         F.when(won, F.lit("success")).otherwise(F.lit("error")).alias("status"),
         F.when(won, F.col("n_records")).otherwise(F.lit(0)).cast("int").alias("n_records"),
-        F.when(won, F.concat(F.lit("mode="), F.coalesce("mode", F.lit("")))).otherwise(F.lit("All modes failed")).alias("message"),
+        F.when(won, F.concat(F.lit("mode="), F.coalesce("mode", F.lit(""))))
+        .otherwise(F.lit("All modes failed"))
+        .alias("message"),
     )
 
 

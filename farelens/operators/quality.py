@@ -179,7 +179,8 @@ def route_catalog_issues(routes: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.col("distance_km") <= 0, F.lit(True)), F.lit("no_distance")),
         F.when(F.col("label").rlike(r"(?U)^\s|\s$"), F.lit("label_spaces")),
     )
-    flagged = ranked.select("route_order", "origin", "destination", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
+    present = F.filter(issues, lambda x: x.isNotNull())
+    flagged = ranked.select("route_order", "origin", "destination", F.explode(present).alias("issue"))
     return flagged.select("route_order", "issue", "origin", "destination")
 
 

@@ -139,7 +139,11 @@ def price_trend(fares: DataFrame, watchlist: DataFrame, horizon: int = DEFAULT_H
     ).orderBy("list_order", "fetch_date")
 
 
-def route_daily_avg(enriched: DataFrame, selected_routes: DataFrame | list[str] | None, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+def route_daily_avg(
+    enriched: DataFrame,
+    selected_routes: DataFrame | list[str] | None,
+    horizon: int = DEFAULT_HORIZON,
+) -> DataFrame:
     """Unrounded daily mean of the selected routes at one horizon.
 
     ``selected_routes`` is a list of route names or a frame with a ``route``

@@ -48,7 +48,13 @@ def fares_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(spark, data_dir)
 
 
-def fares_filter(spark: SparkSession, data_dir: str, horizon: int = 30, region: str = "Europe", routes: list[str] | None = None) -> DataFrame:
+def fares_filter(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = 30,
+    region: str = "Europe",
+    routes: list[str] | None = None,
+) -> DataFrame:
     """Enriched fares at one horizon and region (30 days, Europe by default)."""
     chosen = enrich.fares_filter(_enriched(spark, data_dir), horizon, region, routes)
     return chosen.select("id", "fetch_date", "route", "region", "days_ahead", "price_total")
@@ -227,10 +233,18 @@ def console_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parts = [
         _text_rows("overview", 0, overview, ["n_records", "n_routes", "n_obs_days", "last_fetch"], ["k"]),
-        _text_rows("route_summary", 1, summary, ["region", "origin", "destination", "t7", "t30", "t90", "change"], ["region", "origin", "destination"]),
+        _text_rows(
+            "route_summary", 1, summary,
+            ["region", "origin", "destination", "t7", "t30", "t90", "change"],
+            ["region", "origin", "destination"],
+        ),
         _text_rows("regional_prices", 2, regional, [c for c in regional.columns], ["region"]),
         _text_rows("price_trend", 3, trend, ["name", "fetch_date", "avg_fare", "min_fare"], ["list_order", "fetch_date"]),
-        _text_rows("recent_fetch_log", 4, recent, ["fetched_at", "route", "days_ahead", "status", "n_records", "message"], ["newest_first"]),
+        _text_rows(
+            "recent_fetch_log", 4, recent,
+            ["fetched_at", "route", "days_ahead", "status", "n_records", "message"],
+            ["newest_first"],
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:

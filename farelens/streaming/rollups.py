@@ -138,7 +138,13 @@ def _start(
     return writer.start()
 
 
-def _file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, file_pattern: str | None, max_files: int | None) -> DataFrame:
+def _file_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    file_pattern: str | None,
+    max_files: int | None,
+) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
