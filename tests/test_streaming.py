@@ -93,12 +93,16 @@ def test_health_stream_equals_batch(spark):
     landing, table, progress = f"{work}/landing", f"{work}/rollup", f"{work}/progress"
     rows = [B.log_row(i, "success" if i % 3 else "error", route=("A-B", "A-C")[i % 2], n_records=(None, 2)[i % 2],
                       fetched_at=B.STAMP + dt.timedelta(hours=7 * i)) for i in range(12)]
-    for i in range(3):
+    for i in range(2):
         B.fetch_log(spark, rows[i * 4:(i + 1) * 4]).coalesce(1).write.mode("append").parquet(landing)
     rollups.start_health_rollup(spark, landing, table, progress, max_files_per_trigger=1).awaitTermination()
+    # Stop, land more rows (some for days already rolled up), restart from the saved progress.
+    B.fetch_log(spark, rows[8:] + [B.log_row(99, "success", fetched_at=B.STAMP)]).coalesce(1).write.mode("append").parquet(landing)
+    rows = rows + [B.log_row(99, "success", fetched_at=B.STAMP)]
+    rollups.start_health_rollup(spark, landing, table, progress, max_files_per_trigger=1).awaitTermination()
     streamed = _sorted(rollups.read_rollup(spark, table, rollups.HEALTH_ROLLUP))
     assert streamed == _sorted(rollups.daily_route_health(B.fetch_log(spark, rows)))
-    assert sum(r[2] for r in streamed) == 12
+    assert sum(r[2] for r in streamed) == 13
 
 
 def test_half_written_batch_is_replaced_on_replay(spark):
