@@ -132,3 +132,27 @@ def test_init_tables_keeps_rows(spark, small_dir):
     got = {r.table: r.n_rows for r in storage.init_tables(spark, small_dir).collect()}
     assert got == {"fares": read_table(spark, small_dir, "fares").count(),
                    "fetch_log": read_table(spark, small_dir, "fetch_log").count()}
+
+
+def test_stream_equals_batch_for_a_random_split(spark):
+    import random
+
+    rng = random.Random(11)
+    requests = _requests(1, 30)
+    files = [[] for _ in range(4)]
+    for row in requests:
+        files[rng.randrange(4)].append(row)
+        if rng.random() < 0.2:  # the same request landed again, possibly in a later file
+            files[rng.randrange(4)].append(row)
+    work = fresh_folder(spark, "test-split")
+    landing = f"{work}/landing"
+    quotes = B.no_quotes(spark)
+    for rows in files:
+        if rows:
+            _land(spark, landing, rows)
+    store = FareStore(f"{work}/stream")
+    ingest.run_incremental_ingest(spark, landing, quotes, store, f"{work}/progress", max_files_per_trigger=1)
+    batch_store = FareStore(f"{work}/batch")
+    ingest_batch(spark, B.responses(spark, requests), quotes, batch_store)
+    assert _sorted(store.read_fares(spark)) == _sorted(batch_store.read_fares(spark))
+    assert _sorted(store.read_fetch_log(spark)) == _sorted(batch_store.read_fetch_log(spark))
