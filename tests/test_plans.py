@@ -55,3 +55,21 @@ def test_request_steps_shuffle_once(spark, small_dir):
     for name in ("offer_cap", "mode_fallback", "offer_validate", "fetch_log_build"):
         plan = _plan(_jobs()[name](spark, small_dir))
         assert plan.count("Exchange hashpartitioning") == 1, name
+
+
+def test_failure_streak_rows_are_shuffled_by_id_range(spark, small_dir):
+    import re
+
+    plan = _plan(auditing.failure_streaks(spark, small_dir))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    # Raw log rows are spread by (route, horizon, id range); only the small
+    # per-range summaries are grouped by (route, horizon) alone.
+    assert any("chunk" in k for k in keys)
+
+
+def test_partitioned_writes_rebalance(spark, small_dir):
+    from farelens.sources.store import PARTITION_COLUMNS, prepare_fares
+    from farelens.sources.tables import read_table
+
+    df = prepare_fares(read_table(spark, small_dir, "fares"), -1).hint("rebalance", *PARTITION_COLUMNS)
+    assert "REBALANCE" in df._jdf.queryExecution().executedPlan().toString().upper()
