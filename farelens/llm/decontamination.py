@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm import words
-from farelens.llm.tables import bit_filter, in_filter, written
+from farelens.llm.tables import bit_filter, in_filter, map_batches, written
 
 WINDOW = 10
 GRAM = 5
@@ -120,7 +120,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
     passage; ``items`` is the sorted array of the benchmark items found.
     """
     passages = written(
-        benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(_item_passages, _PASSAGES).distinct(),
+        map_batches(benchmark.select(F.col("item_id").cast("string"), "text"), _item_passages, _PASSAGES).distinct(),
         "benchmark-passages",
     )
     long_ones = F.col("n_item_words") == WINDOW
@@ -130,9 +130,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
     )
     kind = docs.schema[key].dataType.simpleString()
     spotted = written(
-        docs.select(key, "text")
-        .mapInArrow(find, f"key {kind}, n_words long, spots array<struct<at int, n int, hash long>>")
-        .withColumn("_row", F.monotonically_increasing_id()),
+        map_batches(
+            docs.select(key, "text"), find, f"key {kind}, n_words long, spots array<struct<at int, n int, hash long>>"
+        ).withColumn("_row", F.monotonically_increasing_id()),
         "benchmark-spots",
     )
     spots = spotted.where(F.size("spots") > 0).select("_row", F.inline("spots"))

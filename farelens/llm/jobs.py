@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.llm import decontamination, mixing, ngram_join, sharding, toxicity
+from farelens.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    line_dedup,
+    mixing,
+    ngram_join,
+    personal_data,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from farelens.llm.tables import read
 
 SHARDS = 24
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +47,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at their target weights takes from every document."""
     return mixing.mix_table(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.language_table(read(spark, data_dir, "documents"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document and of each of its lines.
+
+    The vocabulary is read from ``tokenizer_dir``, by default the folder named
+    by the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_counts.token_counts(read(spark, data_dir, "documents"), os.path.join(folder, VOCABULARY))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how like it an edited copy's and the next document's are."""
+    return fingerprints.fingerprint_table(read(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return personal_data.personal_data_table(read(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without runs of lines that repeat earlier ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeats(docs)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm import words
 from farelens.llm.components import components
-from farelens.llm.tables import bit_filter, in_filter, written
+from farelens.llm.tables import bit_filter, in_filter, map_batches, written
 
 GRAM = 5
 THRESHOLD = 0.8
@@ -165,7 +165,7 @@ def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> DataFrame:
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = ends.join(sets, "set").select(F.col("set").bitwiseXOR(F.col("_key")).alias("one"))
     grams = written(
-        docs.select("_key", "text").mapInArrow(_reader(bit_filter(wanted, "one", 1 << 24)), "set long, grams array<long>"),
+        map_batches(docs.select("_key", "text"), _reader(bit_filter(wanted, "one")), "set long, grams array<long>"),
         "grams",
     )
     left, right = (grams.select(F.col("set").alias(x), F.col("grams").alias(f"g{x}")) for x in "ab")
@@ -187,8 +187,10 @@ def classed(docs: DataFrame) -> DataFrame:
     bands = n_bands(THRESHOLD, RECALL, BAND_ROWS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     digest = written(
-        docs.select("_key", "doc_id", "text").mapInArrow(
-            _signer(bands), f"doc_id {kind}, _key long, set long, n int, bands array<long>"
+        map_batches(
+            docs.select("_key", "doc_id", "text"),
+            _signer(bands),
+            f"doc_id {kind}, _key long, set long, n int, bands array<long>",
         ),
         "signatures",
     )

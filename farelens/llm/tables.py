@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from collections.abc import Callable
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import farelens
 from farelens.sources.tables import table_path
 from farelens.sources.workspace import fresh_folder
 
 
+_shipped: set[str] = set()
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` on executors that need not have this package installed: it travels with the job."""
+    context = df.sparkSession.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(farelens.__file__).parent
+        target = Path(tempfile.mkdtemp(prefix="farelens-")) / "farelens_package"
+        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+        _shipped.add(context.applicationId)
+    return df.mapInArrow(function, schema)
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a corpus folder, a Parquet file or a folder of part files."""
     return spark.read.parquet(table_path(data_dir, name))

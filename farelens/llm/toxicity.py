@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm import words
+from farelens.llm.tables import map_batches
 
 FEATURE_BITS = 22
 # Most labelled documents the model is learned from, chosen by a hash of their text.
@@ -119,7 +120,7 @@ def scored(docs: DataFrame, labelled: DataFrame, *columns: Column | str) -> Data
     """``columns`` of ``docs`` and the ``_score`` of its ``text``."""
     chosen = docs.select(*columns, F.col("text").alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[:-1])
-    return chosen.mapInArrow(_scorer(*learn(labelled)), f"{schema}, _score double")
+    return map_batches(chosen, _scorer(*learn(labelled)), f"{schema}, _score double")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -139,6 +140,9 @@ def toxicity_table(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose score is below REJECT_AT."""
-    return scored(docs, labelled_texts(docs, labels), *docs.columns).where(F.col("_score") < REJECT_AT).drop("_score")
+def without_toxic(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` whose score is below REJECT_AT.
+
+    The texts that ``labels`` describes are in ``known``, or else in ``docs``.
+    """
+    return scored(docs, labelled_texts(docs if known is None else known, labels), *docs.columns).where(F.col("_score") < REJECT_AT).drop("_score")
