@@ -1,9 +1,10 @@
 """Delete runs of lines that repeat earlier ones, within a document or across documents.
 
 A text is cut into lines at line breaks and after sentences. Two neighbouring
-lines form a gram, and of every two neighbouring grams the one with the smaller
-hash is a fingerprint, so each shared run of three lines holds one. A line of
-MIN_WORDS words or more is a fingerprint on its own. A fingerprint is joined
+lines form a gram. Of every three neighbouring grams the one with the smallest
+hash is a fingerprint, so each shared run of four lines holds one. Shorter
+runs can reach MIN_WORDS words only with long lines: grams of half as many
+words, and single lines of as many, are fingerprints too. A fingerprint is joined
 only to its first occurrence, in order of document id and position; from
 there the match is extended line by line both ways. Extended runs of at least
 MIN_WORDS words are deleted, and the first occurrence always stays.
@@ -15,7 +16,7 @@ table gives an empty result. Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import written
@@ -45,8 +46,14 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     """(``_key``, ``doc_id``, ``at``, ``print``): the fingerprints of each document and their lines."""
     gram = F.transform("hashes", lambda x, i: F.xxhash64(x, F.get("hashes", i + 1)))
     with_grams = lines.withColumn("_grams", gram)
-    lowest = lambda x, i: (x <= F.coalesce(F.get("_grams", i - 1), x)) | (x <= F.coalesce(F.get("_grams", i + 1), x))
-    chosen = F.transform("_grams", lambda x, i: F.when(lowest(x, i), x))
+
+    def chosen_gram(x: Column, i: Column) -> Column:
+        below = {step: x <= F.coalesce(F.get("_grams", i + step), x) for step in (-2, -1, 1, 2)}
+        smallest = (below[1] & (below[2] | below[-1])) | (below[-1] & below[-2])
+        wordy = F.get("words", i) + F.coalesce(F.get("words", i + 1), F.lit(0)) >= MIN_WORDS // 2
+        return F.when(smallest | wordy, x)
+
+    chosen = F.transform("_grams", chosen_gram)
     long_lines = F.transform("hashes", lambda x, i: F.when(F.get("words", i) >= MIN_WORDS, x))
     both = with_grams.select("_key", "doc_id", chosen.alias("_chosen"), long_lines.alias("_long"))
     return (
