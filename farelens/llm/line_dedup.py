@@ -22,13 +22,24 @@ from pyspark.sql import functions as F
 from farelens.llm.tables import written
 
 MIN_WORDS = 50
-# Between the characters after a line break, or after the space that ends a sentence: nothing is lost.
-LINE_START = r"(?<=\n)|(?<=[.!?] )"
+# What a line ends with; it belongs to the line.
+LINE_ENDS = ("\n", ". ", "! ", "? ")
+# Marks the cuts. Where a text has this character itself, a blank stands in for it while lines are compared.
+CUT = "\x01"
+# A match is followed this many lines beyond its outermost fingerprints. Longer runs hold more fingerprints.
+REACH = 32
+
+
+def cut_lines(text: Column) -> Column:
+    """The lines of a text, which together are the text."""
+    for end in LINE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + CUT))
+    return F.split(text, CUT)
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
     """One row per document (``_key``): its id and the hash and number of words of each line."""
-    trimmed = F.transform(F.split("text", LINE_START), lambda x: F.trim(x))
+    trimmed = F.transform(cut_lines(F.replace("text", F.lit(CUT), F.lit(" "))), lambda x: F.trim(x))
     return (
         docs.where("length(text) > 0")
         .select("_key", "doc_id", trimmed.alias("_lines"))
@@ -43,7 +54,11 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """(``_key``, ``doc_id``, ``at``, ``print``): the fingerprints of each document and their lines."""
+    """(``_key``, ``doc_id``, ``at``, ``print``): the fingerprints of each document and their lines.
+
+    The outer form of explode keeps Spark from pushing a filter on the array's
+    size below the projections, where it would hash all lines for each line.
+    """
     gram = F.transform("hashes", lambda x, i: F.xxhash64(x, F.get("hashes", i + 1)))
     with_grams = lines.withColumn("_grams", gram)
 
@@ -57,10 +72,10 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     long_lines = F.transform("hashes", lambda x, i: F.when(F.get("words", i) >= MIN_WORDS, x))
     both = with_grams.select("_key", "doc_id", chosen.alias("_chosen"), long_lines.alias("_long"))
     return (
-        both.select("_key", "doc_id", F.posexplode("_chosen").alias("at", "print"))
+        both.select("_key", "doc_id", F.posexplode_outer("_chosen").alias("at", "print"))
         .unionByName(
             both.where(F.exists("_long", lambda x: x.isNotNull())).select(
-                "_key", "doc_id", F.posexplode("_long").alias("at", "print")
+                "_key", "doc_id", F.posexplode_outer("_long").alias("at", "print")
             )
         )
         .where("print is not null")
@@ -79,11 +94,20 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     matches = (
         found.join(first, "print")
         .where("_key <> _from or at <> _there")
-        .select("_key", "_from", (F.col("_there") - F.col("at")).alias("shift"))
-        .distinct()
+        .groupBy("_key", "_from", (F.col("_there") - F.col("at")).alias("shift"))
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    )
+    # Only the lines around a match travel on, not whole documents.
+    start = F.greatest(F.col("low") - REACH, -F.col("shift"), F.lit(0))
+    around = lambda array, skip: F.slice(array, F.col("start") + skip + 1, F.col("high") + REACH + 1 - F.col("start"))
+    mine = (
+        matches.withColumn("start", start)
+        .join(lines.select("_key", "hashes", "words"), "_key")
+        .select("_key", "_from", "shift", "start", "high", around("hashes", 0).alias("_mine"), around("words", 0).alias("words"))
     )
-    earlier = lines.select(F.col("_key").alias("_from"), F.col("hashes").alias("_earlier"))
-    same = F.transform("hashes", lambda x, i: F.coalesce(x == F.get("_earlier", i + F.col("shift")), F.lit(False)))
+    earlier = lines.select(F.col("_key").alias("_from"), "hashes")
+    both = mine.join(earlier, "_from").select("_key", "start", "words", "_mine", around("hashes", F.col("shift")).alias("_earlier"))
+    same = F.zip_with("_mine", "_earlier", lambda x, y: F.coalesce(x == y, F.lit(False)))
     edge = lambda step: F.filter(
         F.sequence(F.lit(0), F.size("_same") - 1),
         lambda i: F.get("_same", i) & ~F.coalesce(F.get("_same", i + step), F.lit(False)),
@@ -93,14 +117,14 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     )
     runs = F.arrays_zip(edge(-1).alias("start"), edge(1).alias("end"))
     return (
-        matches.join(lines.select("_key", "hashes", "words"), "_key")
-        .join(earlier, "_from")
-        .select("_key", "words", same.alias("_same"))
-        .select("_key", "words", runs.alias("_runs"))
-        .select("_key", F.explode(F.filter("_runs", lambda run: words_of(run) >= MIN_WORDS)).alias("run"))
+        both.select("_key", "start", "words", same.alias("_same"))
+        .select("_key", "start", "words", runs.alias("_runs"))
+        .select("_key", "start", F.explode_outer(F.filter("_runs", lambda run: words_of(run) >= MIN_WORDS)).alias("run"))
+        .where("run is not null")
+        .select("_key", (F.col("start") + F.col("run.start")).alias("low"), (F.col("start") + F.col("run.end")).alias("high"))
         .distinct()
         .groupBy("_key")
-        .agg(F.collect_list(F.sequence("run.start", "run.end")).alias("_runs"))
+        .agg(F.collect_list(F.sequence("low", "high")).alias("_runs"))
         .select("_key", F.array_sort(F.array_distinct(F.flatten("_runs"))).alias("removed"))
     )
 
@@ -109,7 +133,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs deleted from ``text``, and their line numbers in ``removed_lines``."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     removed = written(repeated_runs(written(hashed_lines(keyed), "lines")), "repeated-lines")
-    lines = F.split("text", LINE_START)
+    # Line by line: a text that has the cut mark itself keeps it.
+    lines = F.split("text", r"(?<=\n)|(?<=[.!?] )")
     kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("removed", i)), "")
     return (
         keyed.join(removed, "_key", "left")
