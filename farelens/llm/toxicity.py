@@ -40,14 +40,17 @@ class Ftrl:
     l2: float = 1.0
     epochs: int = 4
 
-    def fit(self, rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> np.ndarray:
-        """Weights by feature; entry 0 is the bias, which every row has."""
-        z = np.zeros(1 << FEATURE_BITS)
-        n = np.zeros(1 << FEATURE_BITS)
+    def fit(self, found: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int = 1) -> np.ndarray:
+        """Weights by feature; entry 0 is the bias, which every row has.
+
+        Row i has the features ``found[starts[i]:starts[i + 1]]``.
+        """
+        z = np.zeros(1 << FEATURE_BITS, np.float32)
+        n = np.zeros(1 << FEATURE_BITS, np.float32)
         order = np.random.default_rng(seed)
         for _ in range(self.epochs):
-            for i in order.permutation(len(rows)):
-                at = rows[i]
+            for i in order.permutation(len(labels)):
+                at = found[starts[i]: starts[i + 1]]
                 w = self._weights(z[at], n[at], at)
                 gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
                 grown = n[at] + gradient**2
@@ -85,13 +88,15 @@ def learn(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     if not len(sample):
         return np.array([0]), np.array([-np.inf])
-    texts = sample["text"].combine_chunks()
-    rows: list[np.ndarray] = []
-    for first, last, row, found in features(texts):
-        order = np.argsort(row, kind="stable")
-        cuts = np.searchsorted(row[order], np.arange(1, last - first))
-        rows += [np.append(0, np.unique(x)) for x in np.split(found[order], cuts)]
-    weights = Ftrl().fit(rows, sample["label"].to_numpy().astype(float))
+    labels = sample["label"].to_numpy().astype(float)
+    parts, sizes = [], []
+    for first, last, row, found in features(sample["text"].combine_chunks()):
+        bias = np.arange(last - first) << FEATURE_BITS
+        once = np.unique(np.concatenate((bias, row << FEATURE_BITS | found)))
+        parts.append((once & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
+        sizes.append(np.bincount(once >> FEATURE_BITS, minlength=last - first))
+    del sample
+    weights = Ftrl().fit(np.concatenate(parts), np.append(0, np.cumsum(np.concatenate(sizes))), labels)
     kept = np.flatnonzero(weights)
     return kept, weights[kept]
 
