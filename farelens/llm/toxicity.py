@@ -34,11 +34,13 @@ REJECT_AT = 0.7
 class Ftrl:
     """Per-coordinate FTRL-proximal updates for logistic loss over 0/1 features."""
 
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 4.0
-    l2: float = 1.0
-    epochs: int = 4
+    l1: float = 30.0
+    l2: float = 0.1
+    epochs: int = 6
+    # Toxic documents are rare: each counts this many times.
+    rare_weight: float = 8.0
 
     def fit(self, found: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int = 1) -> np.ndarray:
         """Weights by feature; entry 0 is the bias, which every row has.
@@ -53,6 +55,7 @@ class Ftrl:
                 at = found[starts[i]: starts[i + 1]]
                 w = self._weights(z[at], n[at], at)
                 gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
+                gradient *= self.rare_weight if labels[i] else 1.0
                 grown = n[at] + gradient**2
                 z[at] += gradient - (np.sqrt(grown) - np.sqrt(n[at])) / self.alpha * w
                 n[at] = grown
