@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Enough digits for any fare; summed, Spark widens it to decimal(28, 2).
-CENTS_DECIMAL = "decimal(18,2)"
+# Wide enough for any stored price; summed, Spark widens it to decimal(38, 2).
+CENTS_DECIMAL = "decimal(28,2)"
 
 
 def as_cents(price: Column) -> Column:

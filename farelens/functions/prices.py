@@ -82,4 +82,4 @@ def verdict(price: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """Integer value of a text after trimming white space; NULL if not one."""
     trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]{1,9}$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from farelens.functions.demand import change_kpi, change_nonzero, demand_label, direction
 from farelens.functions.money import as_cents
-from farelens.operators.enrich import ALL_REGIONS, DEFAULT_HORIZON, DEFAULT_ROUTE_COUNT, catalog_region_names
+from farelens.operators.enrich import (
+    ALL_REGIONS,
+    DEFAULT_HORIZON,
+    DEFAULT_ROUTE_COUNT,
+    catalog_region_names,
+    route_options,
+)
 
 HORIZONS = (7, 30, 90)
 ROLLUP_KEYS = ["fetch_date", "region", "route", "origin", "destination", "days_ahead"]
@@ -72,9 +78,9 @@ def _filtered(rollup: DataFrame, horizon: int, region: str) -> DataFrame:
     return rows if region == ALL_REGIONS else rows.where(F.col("region") == region)
 
 
-def default_routes(rollup: DataFrame, horizon: int, region: str, n_default: int = DEFAULT_ROUTE_COUNT) -> DataFrame:
-    """The first ``n_default`` routes (code-point order) of the filtered fares."""
-    return _filtered(rollup, horizon, region).select("route").distinct().orderBy("route").limit(n_default)
+def default_routes(rollup: DataFrame, region: str = ALL_REGIONS, n_default: int = DEFAULT_ROUTE_COUNT) -> DataFrame:
+    """The routes that ``route_options`` marks as chosen: the region's first ones at any horizon."""
+    return route_options(rollup, region, n_default).where("is_default").select("route")
 
 
 def route_trend(rollup: DataFrame, selected: DataFrame | list[str], horizon: int = DEFAULT_HORIZON) -> DataFrame:
@@ -114,7 +120,7 @@ def region_summary(rollup: DataFrame, routes: DataFrame) -> DataFrame:
     placeholders = regions.select(
         "region",
         *[F.lit(None).cast(t).alias(c) for c, t in (("origin", "string"), ("destination", "string"), ("days_ahead", "int"),
-                                                     ("cents", "decimal(28,2)"), ("n", "long"), ("low", "double"))],
+                                                     ("cents", "decimal(38,2)"), ("n", "long"), ("low", "double"))],
     )
     stats = listed.unionByName(placeholders).groupBy("region").agg(
         *_horizon_means(), *_horizon_mins(), F.count_distinct("origin", "destination").alias("n_routes")
@@ -171,9 +177,8 @@ def regional_prices(rollup: DataFrame) -> DataFrame:
 def price_trend(rollup: DataFrame, watchlist: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Daily whole-dollar mean and min at one horizon for each watch-list route."""
     from farelens.functions.money import whole_dollars
-    from farelens.sources.tables import bounded_broadcast
 
-    listed = bounded_broadcast(watchlist.select("list_order", "origin", "destination", "name"))
+    listed = watchlist.select("list_order", "origin", "destination", "name")
     watched = rollup.where(F.col("days_ahead") == horizon).join(listed, ["origin", "destination"])
     daily = watched.groupBy("list_order", "origin", "destination", "name", "fetch_date").agg(
         _mean().alias("avg_fare"), F.min("low").alias("min_fare")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.sources.catalog import catalog_regions, current_routes
-from farelens.sources.tables import broadcast_if, is_bounded
 
 UNKNOWN_REGION = "Unknown"
 ALL_REGIONS = "All regions"
@@ -33,17 +32,13 @@ def route_name(origin: str = "origin", destination: str = "destination") -> Colu
 
 
 def route_regions(routes: DataFrame) -> DataFrame:
-    """(origin, destination, region) of the current catalog, size-checked for broadcast.
-
-    The check runs on the raw catalog (a bounded scan, no shuffle); the
-    current rows are never more than the raw ones.
-    """
-    return broadcast_if(current_routes(routes).select("origin", "destination", "region"), is_bounded(routes))
+    """(origin, destination, region) of the current catalog."""
+    return current_routes(routes).select("origin", "destination", "region")
 
 
 def catalog_region_names(routes: DataFrame) -> DataFrame:
-    """Distinct regions of the current catalog, size-checked for broadcast."""
-    return broadcast_if(catalog_regions(current_routes(routes)), is_bounded(routes))
+    """Distinct regions of the current catalog."""
+    return catalog_regions(current_routes(routes))
 
 
 def with_region(df: DataFrame, routes: DataFrame) -> DataFrame:

@@ -54,39 +54,42 @@ REQUEST_KEYS = [
 FLIGHT_FIELDS = ["name", "price", "departure", "arrival", "duration", "stops", "is_best"]
 
 
-def _capped_attempt(attempt: Column, rank: Column, cap: int) -> Column:
+def _capped_attempt(attempt: Column, rank: Column, cap: int, fields: list[str]) -> Column:
     return F.struct(
         rank.alias("mode_rank"),
         attempt["mode"].alias("mode"),
         attempt["error"].alias("error"),
         F.coalesce(F.array_size(attempt["flights"]), F.lit(0)).alias("n_flights"),
-        F.slice(attempt["flights"], 1, cap).alias("flights"),
+        F.transform(
+            F.slice(attempt["flights"], 1, cap), lambda f: F.struct(*[f[c].alias(c) for c in fields])
+        ).alias("flights"),
     )
 
 
-def _read_offer(flight: Column, pos: Column) -> Column:
+def _read_offer(flight: Column, pos: Column, fields: list[str]) -> Column:
     # The two regular expressions of each price, once.
     return F.struct(
         pos.alias("pos"),
-        *[flight[c].alias(c) for c in FLIGHT_FIELDS],
+        *[flight[c].alias(c) for c in fields],
         currency_token(flight["price"]).alias("token"),
         amount_digits(flight["price"]).alias("digits"),
     )
 
 
-def _finish_offer(offer: Column) -> Column:
+def _finish_offer(offer: Column, fields: list[str]) -> Column:
     amount = amount_from_digits(offer["digits"])
     return F.struct(
         offer["pos"].alias("pos"),
-        *[offer[c].alias(c) for c in FLIGHT_FIELDS],
+        *[offer[c].alias(c) for c in fields],
         currency_from_token(offer["price"], offer["token"]).alias("src_currency"),
         amount.alias("amount"),
         verdict_from_amount(offer["price"], amount).alias("verdict"),
     )
 
 
-def _parsed_attempt(attempt: Column) -> Column:
-    offers = F.transform(F.transform(attempt["flights"], _read_offer), _finish_offer)
+def _parsed_attempt(attempt: Column, fields: list[str]) -> Column:
+    read = F.transform(attempt["flights"], lambda flight, pos: _read_offer(flight, pos, fields))
+    offers = F.transform(read, lambda offer: _finish_offer(offer, fields))
     return F.struct(
         attempt["mode_rank"].alias("mode_rank"),
         attempt["mode"].alias("mode"),
@@ -96,7 +99,12 @@ def _parsed_attempt(attempt: Column) -> Column:
     )
 
 
-def distinct_requests(responses: DataFrame, cap: int = OFFER_CAP) -> DataFrame:
+def distinct_requests(
+    responses: DataFrame,
+    cap: int = OFFER_CAP,
+    keys: list[str] = REQUEST_KEYS,
+    fields: list[str] = FLIGHT_FIELDS,
+) -> DataFrame:
     """One row per distinct request with its attempts reduced to capped offers.
 
     Each attempt keeps ``mode_rank`` (0-based position), ``mode``, ``error``,
@@ -104,15 +112,21 @@ def distinct_requests(responses: DataFrame, cap: int = OFFER_CAP) -> DataFrame:
     flights with ``pos``, their fields and the parsed price
     (``src_currency``, ``amount``, ``verdict``).
 
+    Rows of one request are copies, so a job names only the ``keys`` and the
+    offers' ``fields`` it needs (``price`` among them): nothing else is read
+    or shuffled. Without ``fields`` there are no attempts.
+
     Copies are removed on the capped text fields (a hash ``distinct`` with
     no floating-point keys to normalise); prices are parsed afterwards, once
     per distinct request.
     """
     if cap > ID_STRIDE:
         raise ValueError(f"offer cap {cap} exceeds the id stride {ID_STRIDE}")
-    capped = F.transform("attempts", lambda a, r: _capped_attempt(a, r, cap))
-    unique = responses.select(*REQUEST_KEYS, capped.alias("attempts")).distinct()
-    return unique.select(*REQUEST_KEYS, F.transform("attempts", _parsed_attempt).alias("attempts"))
+    if not fields:
+        return responses.select(*keys).distinct()
+    capped = F.transform("attempts", lambda a, r: _capped_attempt(a, r, cap, fields))
+    unique = responses.select(*keys, capped.alias("attempts")).distinct()
+    return unique.select(*keys, F.transform("attempts", lambda a: _parsed_attempt(a, fields)).alias("attempts"))
 
 
 def _ok_offers(offers: Column) -> Column:

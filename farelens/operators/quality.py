@@ -15,7 +15,6 @@ from farelens.functions.prices import MISSING, OK, UNPARSEABLE
 from farelens.operators.ingest import capped_offers, with_winner
 from farelens.sources.catalog import current_routes
 from farelens.sources.landed import converted_tickers
-from farelens.sources.tables import broadcast_if, is_bounded
 
 # Width of the id ranges failure streaks are computed in (rows per window task
 # are at most this many, whatever the route).
@@ -134,9 +133,16 @@ def duplicate_collections(fares: DataFrame) -> DataFrame:
 
 
 def repeated_saves(fares: DataFrame) -> DataFrame:
-    """Groups of fare rows identical in every column but ``id`` (NULLs equal)."""
+    """Groups of fare rows identical in every column but ``id`` (NULLs equal).
+
+    Rows are compared by two independent 64-bit hashes of all their columns,
+    so the long JSON copies are never shuffled.
+    """
     payload = [c for c in fares.columns if c != "id"]
-    groups = fares.groupBy(*payload).agg(F.min("id").alias("min_id"), F.count("*").alias("n_copies"))
+    present = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in payload])
+    hashes = [F.xxhash64(F.lit(seed), present, *payload).alias(f"h{seed}") for seed in (1, 2)]
+    keys = ["fetched_at", "origin", "destination", "days_ahead"]
+    groups = fares.select("id", *keys, *hashes).groupBy(*keys, "h1", "h2").agg(F.min("id").alias("min_id"), F.count("*").alias("n_copies"))
     return groups.where(F.col("n_copies") > 1).select(
         "min_id", "n_copies", "fetched_at", "origin", "destination", "days_ahead"
     )
@@ -149,7 +155,7 @@ def uncatalogued_routes(fares: DataFrame, routes: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
     )
-    listed = broadcast_if(routes.select("origin", "destination"), is_bounded(routes))
+    listed = routes.select("origin", "destination")
     return observed.join(listed, ["origin", "destination"], "left_anti")
 
 
@@ -159,7 +165,7 @@ def route_freshness(fares: DataFrame, routes: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.max(fetch_date()).alias("last_fetch_date")
     )
     newest = per_route.select(F.max("last_fetch_date")).scalar()
-    catalog = broadcast_if(current_routes(routes).select("origin", "destination", "region"), is_bounded(routes))
+    catalog = current_routes(routes).select("origin", "destination", "region")
     joined = per_route.join(catalog, ["origin", "destination"], "right")
     return joined.select(
         "origin",
@@ -184,9 +190,11 @@ def route_catalog_issues(routes: DataFrame) -> DataFrame:
     return flagged.select("route_order", "issue", "origin", "destination")
 
 
-# Python's json module writes NaN and Infinity as bare tokens; they are read
-# as JSON null here (both mean "not a finite number").
-_NON_FINITE_TOKEN = r"(:\s*)-?(NaN|Infinity)(\s*[,}])"
+# A bare NaN outside of text, with everything before it since the last one. Texts are skipped whole.
+_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]|\\.)*+"|N(?!aN))*+)NaN'
+# One closing field after the copy: anything left over behind the copy's own end makes the whole unreadable.
+_AUDIT = "doc struct<price_usd: variant, name: variant>, whole boolean"
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 _NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
@@ -203,20 +211,21 @@ def raw_offer_audit(fares: DataFrame) -> DataFrame:
     explodes to no rows), because pushing one down would copy the whole
     parse into the filter.
     """
-    text = F.regexp_replace(F.col("raw_offer"), _NON_FINITE_TOKEN, "$1null$3")
-    parsed = fares.select("id", "price_total", "airline", "raw_offer", F.call_function("try_parse_json", text).alias("doc"))
-    doc = F.col("doc")
-    price_type = _variant_type(F.call_function("variant_get", doc, F.lit("$.price_usd")))
+    text = F.concat(F.lit('{"doc":'), F.regexp_replace("raw_offer", _BARE_NAN, "$1null"), F.lit(',"whole":true}'))
+    parsed = fares.select(
+        "id", "price_total", "airline", "raw_offer", F.from_json(text, _AUDIT, _STRICT_JSON).alias("copy")
+    )
+    price_type, name_type = _variant_type(F.col("copy.doc.price_usd")), _variant_type(F.col("copy.doc.name"))
     numeric = F.coalesce(F.exists(F.array(*[price_type.startswith(t) for t in _NUMERIC_VARIANTS]), lambda b: b), F.lit(False))
-    name_is_text = _variant_type(F.call_function("variant_get", doc, F.lit("$.name"))) == "STRING"
+    value = lambda field, kind: F.call_function("try_variant_get", F.col(f"copy.doc.{field}"), F.lit("$"), F.lit(kind))
     typed = parsed.select(
         "id",
         "price_total",
         "airline",
         F.col("raw_offer").isNull().alias("is_missing"),
-        F.coalesce(_variant_type(doc).startswith("OBJECT"), F.lit(False)).alias("is_object"),
-        F.when(numeric, F.call_function("try_variant_get", doc, F.lit("$.price_usd"), F.lit("double"))).alias("price"),
-        F.when(name_is_text, F.call_function("try_variant_get", doc, F.lit("$.name"), F.lit("string"))).alias("name"),
+        (F.col("copy.doc").isNotNull() & F.coalesce("copy.whole", F.lit(False))).alias("is_object"),
+        F.when(numeric, value("price_usd", "double")).alias("price"),
+        F.when(name_type == "STRING", value("name", "string")).alias("name"),
     )
     price, total = F.col("price"), F.col("price_total")
     finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))

@@ -25,7 +25,6 @@ from farelens.operators.enrich import (
     fetch_date,
     with_region,
 )
-from farelens.sources.tables import bounded_broadcast
 
 HORIZONS = (7, 30, 90)
 
@@ -122,7 +121,7 @@ def regional_prices(fares: DataFrame, routes: DataFrame) -> DataFrame:
 
 def price_trend(fares: DataFrame, watchlist: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Daily whole-dollar mean and min at one horizon for each watch-list route."""
-    listed = bounded_broadcast(watchlist.select("list_order", "origin", "destination", "name"))
+    listed = watchlist.select("list_order", "origin", "destination", "name")
     watched = fares.where(F.col("days_ahead") == horizon).join(listed, ["origin", "destination"])
     daily = watched.groupBy("list_order", "origin", "destination", "name", fetch_date().alias("fetch_date")).agg(
         exact_mean(F.col("price_total")).alias("avg_fare"),

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from farelens.functions.money import exact_mean
 from farelens.sources.catalog import current_routes
-from farelens.sources.tables import bounded_broadcast, broadcast_if, is_bounded
 
 
 def _distances(routes: DataFrame) -> DataFrame:
-    return broadcast_if(current_routes(routes).select("origin", "destination", "distance_km"), is_bounded(routes))
+    return current_routes(routes).select("origin", "destination", "distance_km")
 
 
 def _yield(avg: F.Column, distance: F.Column) -> F.Column:
@@ -42,11 +41,9 @@ def rask_estimate(fares: DataFrame, routes: DataFrame, load_factors: DataFrame)
     means = fares.groupBy(
         "origin", "destination", "days_ahead", F.trunc("departure_date", "month").alias("month")
     ).agg(exact_mean(F.col("price_total")).alias("avg_fare"))
-    factors = bounded_broadcast(
-        load_factors.select(
-            "month",
-            F.when(~F.isnan("load_factor"), F.col("load_factor")).alias("load_factor"),
-        )
+    factors = load_factors.select(
+        "month",
+        F.when(~F.isnan("load_factor"), F.col("load_factor")).alias("load_factor"),
     )
     joined = means.join(_distances(routes), ["origin", "destination"], "left").join(factors, "month", "left")
     yield_per_km = _yield(F.col("avg_fare"), F.col("distance_km"))

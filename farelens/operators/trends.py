@@ -128,17 +128,18 @@ def latest_route_board(fares: DataFrame, routes: DataFrame) -> DataFrame:
 def cheapest_offers(fares: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` cheapest priced offers per route and horizon on its latest day.
 
-    The latest day per group is a small aggregate joined back on
-    (route, horizon, day). The ranking filter ``row_number() <= k`` lets Spark
-    keep only the top ``k`` per group inside each task before the shuffle
-    (a partial window group limit), so a hot route moves at most ``k`` rows
-    per task.
+    One window orders each group by day, newest first, then by price. Spark
+    keeps only the first ``k`` rows per group in each task before the shuffle,
+    so a hot route moves at most ``k`` rows per task. Rows of older days and
+    without a price are dropped from those ``k``.
     """
     dated = fares.select("id", *ROUTE_HORIZON, fetch_date().alias("fetch_date"), "airline", "price_total")
-    latest = dated.groupBy(*ROUTE_HORIZON).agg(F.max("fetch_date").alias("fetch_date"))
-    on_latest = dated.where(F.col("price_total").isNotNull()).join(latest, [*ROUTE_HORIZON, "fetch_date"], "left_semi")
-    order = Window.partitionBy(*ROUTE_HORIZON).orderBy(F.col("price_total").asc(), F.col("id").asc())
-    ranked = on_latest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    order = Window.partitionBy(*ROUTE_HORIZON).orderBy(
+        F.col("fetch_date").desc(), F.col("price_total").asc_nulls_last(), F.col("id").asc()
+    )
+    first = dated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    latest = F.max("fetch_date").over(Window.partitionBy(*ROUTE_HORIZON))
+    ranked = first.withColumn("latest", latest).where((F.col("fetch_date") == F.col("latest")) & F.col("price_total").isNotNull())
     return ranked.select(
         *ROUTE_HORIZON,
         F.col("rank").cast("int").alias("rank"),

@@ -3,8 +3,8 @@
 ``run_collection`` is the whole daily job: it normalises the landed
 requests, converts prices at each run's rates, chooses the winning search
 mode, and writes fare rows and one log row per request into the stored
-tables. It is idempotent: requests already in the fetch log are skipped, and
-a batch that is written again replaces its own partitions. The other
+tables. It is idempotent: only rows whose ids are not stored yet are written,
+whatever an earlier run left behind. The other
 functions expose each step over a folder of tables.
 """
 
@@ -13,24 +13,26 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.prices import MISSING, OK, UNPARSEABLE
 from farelens.operators import fx, ingest, planning, quality
 from farelens.sources import landed
 from farelens.sources.store import FareStore
-from farelens.sources.tables import is_bounded, read_table
+from farelens.sources.tables import read_table
 from farelens.sources.workspace import fresh_folder, shared_root
 
 log = logging.getLogger("farelens.collection")
 
-# Largest number of landed rows whose request ids are broadcast to probe the log.
-MAX_PROBE_IDS = 1_000_000
 
+def _requests(spark: SparkSession, data_dir: str, **needed: list[str]) -> DataFrame:
+    return ingest.distinct_requests(read_table(spark, data_dir, "search_responses"), **needed)
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.distinct_requests(read_table(spark, data_dir, "search_responses"))
+
+def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with the prices of their offers only."""
+    return _requests(spark, data_dir, fields=["price"])
 
 
 def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_responses_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per search attempt of each distinct landed request."""
-    return landed.scan_search_attempts(_requests(spark, data_dir))
+    return landed.scan_search_attempts(_priced(spark, data_dir))
 
 
 def fx_quotes_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,27 +75,27 @@ def offer_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source currency of every capped offer."""
-    return ingest.currency_detect(_requests(spark, data_dir))
+    return ingest.currency_detect(_priced(spark, data_dir))
 
 
 def amount_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric amount of every capped offer."""
-    return ingest.amount_parse(_requests(spark, data_dir))
+    return ingest.amount_parse(_priced(spark, data_dir))
 
 
 def usd_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped offers with an amount, converted to USD."""
-    return ingest.usd_convert(_requests(spark, data_dir), _rates(spark, data_dir))
+    return ingest.usd_convert(_priced(spark, data_dir), _rates(spark, data_dir))
 
 
 def offer_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of every capped offer of error-free attempts."""
-    return ingest.offer_validate(_requests(spark, data_dir))
+    return ingest.offer_validate(_priced(spark, data_dir))
 
 
 def mode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning search mode of every request."""
-    return ingest.mode_fallback(_requests(spark, data_dir))
+    return ingest.mode_fallback(_priced(spark, data_dir))
 
 
 def fare_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,32 +110,34 @@ def raw_offer_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fetch log row per request."""
-    return ingest.fetch_log_build(_requests(spark, data_dir))
+    return ingest.fetch_log_build(_priced(spark, data_dir))
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes, requests and saved offers per run."""
-    return ingest.run_totals(_requests(spark, data_dir))
+    return ingest.run_totals(_priced(spark, data_dir))
 
 
 def offer_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers returned, capped and rejected per run and mode."""
-    return quality.offer_quality_daily(_requests(spark, data_dir))
+    return quality.offer_quality_daily(_priced(spark, data_dir))
 
 
 def mode_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests won by each mode or failed, per run."""
-    return quality.mode_outcomes_daily(_requests(spark, data_dir))
+    return quality.mode_outcomes_daily(_priced(spark, data_dir))
 
 
 def price_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source currencies of quoted prices per route."""
-    return quality.price_currency_mix(_requests(spark, data_dir))
+    return quality.price_currency_mix(_priced(spark, data_dir))
 
 
 def request_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request durations and incomplete requests per run."""
-    return quality.request_duration_stats(_requests(spark, data_dir))
+    return quality.request_duration_stats(
+        _requests(spark, data_dir, keys=["request_id", "run_date", "fetched_at", "completed_at"], fields=[])
+    )
 
 
 def fx_quote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,45 +181,53 @@ def ingest_batch(
 ) -> CollectionResult:
     """Process landed responses not yet in the fetch log into the stored tables.
 
-    Steps: drop requests the log already holds; cut the lineage with a
-    reliable ``checkpoint()`` (so the writes below never re-read the log they
-    change, and a lost executor does not send the job back to the landed
-    files); take the smallest new request id as the batch id; write fares,
-    then the log, each replacing only this batch's partitions. Rerunning on
-    the same input writes nothing; replaying a batch that failed half-way
-    rewrites the same partitions.
+    A fare's id and a log row's id follow from the request, so a row is
+    written only if its id is not stored yet: first the fares, then the offer
+    counts, then the log. A run that stopped anywhere on this way, with any part
+    of its files committed, is completed by the next run, also when that one
+    sees other requests. The new requests are cut from their lineage with a
+    reliable ``checkpoint()``, so nothing re-reads the tables it changes.
+
+    A request's rows always fall on the same days, so only the stored days
+    that the batch falls on are read.
     """
     shared_root(spark)
     store.init_tables(spark)
     requests = ingest.distinct_requests(responses, cap)
-    logged = store.read_fetch_log(spark).select(F.col("id").alias("request_id"))
-    # The log grows without bound while a batch does not: when the batch's
-    # ids are few, probe the log with them (a broadcast semi join over the
-    # log's id column, no shuffle of the log) and drop the few it already
-    # holds; otherwise fall back to a plain shuffled anti join.
-    incoming = responses.select("request_id")
-    if is_bounded(incoming, MAX_PROBE_IDS):
-        logged = logged.join(F.broadcast(incoming.distinct()), "request_id", "left_semi")
-    new = requests.join(logged, "request_id", "left_anti").checkpoint()
+    log_day = F.to_date(F.coalesce("completed_at", "fetched_at"))
+    new = _not_stored(requests, "request_id", store.read_fetch_log(spark, with_layout=True), _days(responses, log_day)).checkpoint()
     batch_id = new.agg(F.min("request_id")).first()[0]
     if batch_id is None:
         empty = store.read_fares(spark, with_layout=True).where(F.lit(False))
         return CollectionResult(None, with_request_keys(empty), store.read_fetch_log(spark).where(F.lit(False)))
-    rates = fx.fx_rates(quotes, new.select("run_date"))
-    fares = ingest.fare_rows(new, rates)
-    log_rows = ingest.fetch_log_build(new)
-    store.replace_batch(fares, log_rows, batch_id)
+    days = _days(new, F.to_date("fetched_at"))
+    fares = ingest.fare_rows(new, fx.fx_rates(quotes, new.select("run_date")))
+    store.append_fares(_not_stored(fares, "id", store.read_fares(spark, with_layout=True), days), batch_id)
     counts = _counts(new)
+    store.write_counts(spark, batch_id, counts)
     log.info("collection batch %s: %s", batch_id, counts)
-    written = store.read_fares(spark, with_layout=True).where(F.col("batch_id") == batch_id)
-    written_log = store.read_fetch_log(spark, with_layout=True).where(F.col("batch_id") == batch_id)
-    return CollectionResult(batch_id, with_request_keys(written), written_log.drop("fetch_date", "batch_id"), counts)
+    store.append_fetch_log(ingest.fetch_log_build(new), batch_id)
+    ids = new.select("request_id")
+    written = with_request_keys(store.read_fares(spark, with_layout=True).where(F.col("fetch_date").isin(days)))
+    written_log = store.read_fetch_log(spark).join(ids.withColumnRenamed("request_id", "id"), "id", "left_semi")
+    return CollectionResult(batch_id, written.join(ids, "request_id", "left_semi"), written_log, counts)
+
+
+def _days(requests: DataFrame, day: Column) -> list:
+    """The days that a batch falls on; the calendar bounds them."""
+    return [r[0] for r in requests.select(day).distinct().collect()]
+
+
+def _not_stored(rows: DataFrame, key: str, stored: DataFrame, days: list) -> DataFrame:
+    """The rows whose ``key`` is not an id among the ``stored`` rows of these days."""
+    known = stored.where(F.col("fetch_date").isin(days)).select(F.col("id").alias(key))
+    return rows.join(known, key, "left_anti")
 
 
 def with_request_keys(fares: DataFrame) -> DataFrame:
     """Stored fare rows with ``request_id`` and ``pos`` recovered from ``id``."""
     return fares.select(
-        F.floor(F.col("id") / ingest.ID_STRIDE).cast("long").alias("request_id"),
+        F.expr(f"id div {ingest.ID_STRIDE}").alias("request_id"),
         F.pmod(F.col("id"), F.lit(ingest.ID_STRIDE)).cast("int").alias("pos"),
         *[c for c in fares.columns if c not in ("fetch_date", "batch_id")],
     )

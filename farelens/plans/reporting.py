@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.operators import dashboard, enrich, reports, revenue, sketches, trends
+from farelens.operators import competition, dashboard, enrich, reports, revenue, sketches, trends
 from farelens.sources.catalog import current_routes
 from farelens.sources.tables import read_table
 from farelens.sources.workspace import shared_root
@@ -273,7 +273,7 @@ def dashboard_refresh(
     # Materialised once in the shared folder: otherwise Catalyst pushes each
     # view's filters below the rollup and every view scans the fares again.
     rollup = dashboard.fare_rollup(enrich.fares_enriched(_fares(spark, data_dir), routes)).checkpoint()
-    chosen = dashboard.default_routes(rollup, horizon, region) if selected is None else selected
+    chosen = dashboard.default_routes(rollup, region) if selected is None else selected
     summary = dashboard.region_summary(rollup, routes)
     views = {
         "overview": dashboard.overview(rollup),
@@ -291,3 +291,13 @@ def dashboard_refresh(
         rows = view.select(F.lit(name).alias("view"), F.to_json(F.struct(*view.columns)).alias("payload"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of offers and of lowest-fare wins, per route and month."""
+    return competition.carrier_share(read_table(spark, data_dir, "fares"))
+
+
+def route_horizon_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap between the cheapest and the dearest carrier's mean fare, per route, day and horizon."""
+    return competition.route_horizon_spread(read_table(spark, data_dir, "fares"))

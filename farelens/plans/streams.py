@@ -1,7 +1,6 @@
 """Streaming jobs run over a folder of tables until all landed input is processed.
 
-The folder itself is the landing area: the stream picks the table's files by
-name. Tables and stream progress go to a fresh folder under the session's
+A table's own files are the landing area. Tables and stream progress go to a fresh folder under the session's
 shared checkpoint folder.
 """
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.plans.collection import with_request_keys
 from farelens.sources.store import FareStore
-from farelens.sources.tables import read_table
+from farelens.sources.tables import landing, read_table
 from farelens.sources.workspace import fresh_folder
 from farelens.streaming import ingest, rollups
 
@@ -20,13 +19,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed search responses into fresh tables; return the fares."""
     work = fresh_folder(spark, "incremental-ingest")
     store = FareStore(f"{work}/tables")
+    folder, pattern = landing(spark, data_dir, "search_responses")
     query = ingest.start_incremental_ingest(
         spark,
-        data_dir,
+        folder,
         read_table(spark, data_dir, "fx_quotes"),
         store,
         f"{work}/progress",
-        file_pattern="search_responses.parquet",
+        file_pattern=pattern,
     )
     query.awaitTermination()
     return with_request_keys(store.read_fares(spark, with_layout=True))
@@ -36,7 +36,8 @@ def daily_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fares into a daily rollup table; return the table."""
     work = fresh_folder(spark, "daily-rollup")
     table = f"{work}/rollup"
-    query = rollups.start_daily_rollup(spark, data_dir, table, f"{work}/progress", file_pattern="fares.parquet")
+    folder, pattern = landing(spark, data_dir, "fares")
+    query = rollups.start_daily_rollup(spark, folder, table, f"{work}/progress", file_pattern=pattern)
     query.awaitTermination()
     return rollups.read_rollup(spark, table, rollups.FARE_ROLLUP)
 
@@ -45,6 +46,7 @@ def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetch log into a daily health table per route; return it."""
     work = fresh_folder(spark, "health-rollup")
     table = f"{work}/rollup"
-    query = rollups.start_health_rollup(spark, data_dir, table, f"{work}/progress", file_pattern="fetch_log.parquet")
+    folder, pattern = landing(spark, data_dir, "fetch_log")
+    query = rollups.start_health_rollup(spark, folder, table, f"{work}/progress", file_pattern=pattern)
     query.awaitTermination()
     return rollups.read_rollup(spark, table, rollups.HEALTH_ROLLUP)

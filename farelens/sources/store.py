@@ -4,8 +4,8 @@ Both tables share one layout, partitioned by ``fetch_date`` (the UTC date of
 ``fetched_at``) and ``batch_id``:
 
 * ``fetch_date`` lets date-bounded reports prune partitions;
-* ``batch_id`` lets an ingest batch replace exactly its own output with a
-  dynamic partition overwrite, so a replayed batch never doubles rows.
+* ``batch_id`` tells which ingest run added the rows: it is the smallest
+  request id of the run.
 
 Plain appends use ``batch_id = -1`` and keep repeats, as an append-only table
 does. Required columns are checked inside the write: a NULL there raises in
@@ -25,6 +25,9 @@ from farelens.sources.schemas import FARE_COLUMNS, FARES, FETCH_LOG, FETCH_LOG_C
 PARTITION_COLUMNS = ["fetch_date", "batch_id"]
 APPEND_BATCH = -1
 
+COUNTS = ["requests", "offers_ok", "offers_missing", "offers_unparseable"]
+_COUNTS_SCHEMA = f"batch_id long, {', '.join(f'{name} long' for name in COUNTS)}"
+
 FARES_REQUIRED = ["fetched_at", "origin", "destination", "departure_date", "days_ahead"]
 FETCH_LOG_REQUIRED = ["fetched_at", "route", "days_ahead", "status"]
 
@@ -53,6 +56,10 @@ class FareStore:
     def fetch_log_path(self) -> str:
         return f"{self.root.rstrip('/')}/fetch_log"
 
+    @property
+    def counts_path(self) -> str:
+        return f"{self.root.rstrip('/')}/ingest_counts"
+
     def init_tables(self, spark: SparkSession) -> FareStore:
         """Create both tables if absent; existing rows are left alone."""
         for path, schema in (
@@ -75,20 +82,20 @@ class FareStore:
 
     def append_fares(self, fares: DataFrame, batch_id: int = APPEND_BATCH) -> None:
         """Append fare rows; repeats are kept and an empty batch writes nothing."""
-        _write(prepare_fares(fares, batch_id), self.fares_path, replace=False)
+        _write(prepare_fares(fares, batch_id), self.fares_path, PARTITION_COLUMNS)
 
     def append_fetch_log(self, log: DataFrame, batch_id: int = APPEND_BATCH) -> None:
         """Append fetch log rows with defaults ``n_records = 0``, ``message = ''``."""
-        _write(prepare_fetch_log(log, batch_id), self.fetch_log_path, replace=False)
+        _write(prepare_fetch_log(log, batch_id), self.fetch_log_path, PARTITION_COLUMNS)
 
-    def replace_batch(self, fares: DataFrame, log: DataFrame, batch_id: int) -> None:
-        """Write one ingest batch, fares first, replacing any earlier copy of it.
+    def write_counts(self, spark: SparkSession, batch_id: int, counts: dict[str, int]) -> None:
+        """Store a batch's offer counts, replacing those of an earlier attempt at it."""
+        row = spark.createDataFrame([(batch_id, *map(counts.get, COUNTS))], _COUNTS_SCHEMA)
+        _write(row, self.counts_path, ["batch_id"], replace=True)
 
-        Only the (fetch_date, batch_id) partitions this batch produces are
-        overwritten, so other batches stay untouched.
-        """
-        _write(prepare_fares(fares, batch_id), self.fares_path, replace=True)
-        _write(prepare_fetch_log(log, batch_id), self.fetch_log_path, replace=True)
+    def read_counts(self, spark: SparkSession) -> DataFrame:
+        """Requests and usable, missing and unparseable offers of every ingest batch."""
+        return spark.read.schema(_COUNTS_SCHEMA).parquet(self.counts_path)
 
 
 def _required(columns: list[str], table: str) -> list[Column]:
@@ -133,11 +140,11 @@ def prepare_fetch_log(log: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _write(df: DataFrame, path: str, replace: bool) -> None:
+def _write(df: DataFrame, path: str, partitions: list[str], replace: bool = False) -> None:
     # Rebalance on the partition columns: adaptive execution then packs small
     # days into few files and splits a large day over several tasks, instead
     # of every task writing a small file for every day it holds.
-    writer = df.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+    writer = df.hint("rebalance", *partitions).write.partitionBy(*partitions)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

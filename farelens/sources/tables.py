@@ -7,56 +7,31 @@ reach the Parquet scan and nothing is inferred.
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.sources.schemas import TABLE_SCHEMAS
 
-# Largest dimension (in rows) that is broadcast to every executor.
-MAX_BROADCAST_ROWS = 100_000
-
-_size_checks: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its fixed schema."""
-    schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
-
-
-def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+def landing(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream table ``name`` from: a folder and, for a single file, the name to pick in it.
 
-    Reads at most ``max_rows + 1`` rows; the answer is remembered for the
-    lifetime of the DataFrame object, so one dimension is checked once per
-    query however many operators use it.
+    A file stream reads folders only. A table stored as a folder of part files
+    is streamed as it is; a single file is picked from the folder around it.
     """
-    key = (max_rows,)
-    known = _size_checks.get(df)
-    if known is not None and key in known:
-        return known[key]
-    answer = df.limit(max_rows + 1).count() <= max_rows
-    _size_checks.setdefault(df, {})[key] = answer
-    return answer
-
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), None
+    return data_dir, f"{name}.parquet"
 
-def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
-    """``df`` hinted for a broadcast join when ``small``, else unchanged."""
-    return F.broadcast(df) if small else df
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its fixed schema."""
+    schema = TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast once its size is checked.
-
-    A dimension within the bound is hinted for a broadcast hash join; a
-    larger one is returned unchanged so the planner falls back to a shuffle
-    join.
-    """
-    return broadcast_if(df, is_bounded(df, max_rows))

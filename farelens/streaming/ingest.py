@@ -4,10 +4,10 @@ The landing folder is read as a file stream with the fixed schema; the file
 source's checkpoint records which files were processed, so a restart picks
 up exactly the files not yet seen. Each micro-batch goes through the same
 ``ingest_batch`` as the daily job: requests already in the fetch log are
-skipped (a request landed again later adds nothing), and the batch replaces
-only its own (fetch_date, batch_id) partitions, fares first, then the log.
-A batch replayed after a failure therefore rewrites its own output and the
-final tables equal the batch job's over the same input.
+skipped (a request landed again later adds nothing), and only rows whose ids
+are not stored yet are written. A batch replayed after a failure therefore
+adds just what is missing, and the final tables equal the batch job's over
+the same input.
 """
 
 from __future__ import annotations

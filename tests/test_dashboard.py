@@ -22,8 +22,8 @@ def test_views_equal_reports(spark, mid_dir, odd_dir, which):
     rollup = dashboard.fare_rollup(enriched)
     _same(dashboard.overview(rollup), reports.dataset_overview(fares))
     _same(dashboard.kpis(rollup), reports.network_kpis(fares))
-    _same(dashboard.route_trend(rollup, dashboard.default_routes(rollup, 30, "All regions")),
-          reports.route_daily_avg(enriched, enrich.default_routes(enrich.fares_filter(enriched, 30))))
+    _same(dashboard.route_trend(rollup, dashboard.default_routes(rollup)),
+          reports.route_daily_avg(enriched, enrich.default_routes(enriched)))
     _same(dashboard.region_trend(rollup, 7, "Europe"), reports.region_daily_avg(enriched, 7, "Europe"))
     _same(dashboard.latest_snapshot(rollup), reports.latest_snapshot(enriched))
     _same(dashboard.region_summary(rollup, routes), reports.region_summary(fares, routes))

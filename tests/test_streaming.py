@@ -108,21 +108,50 @@ def test_health_stream_equals_batch(spark):
 def test_half_written_batch_is_replaced_on_replay(spark):
     from farelens.operators import fx
     from farelens.operators import ingest as ops
-    from farelens.sources import store as tables
 
     work = fresh_folder(spark, "test-replay")
     store = FareStore(f"{work}/tables").init_tables(spark)
     quotes = B.no_quotes(spark)
     rows = B.responses(spark, _requests(1, 9))
-    # A first attempt wrote its fares and then failed before the log.
+    # An earlier attempt committed request 1 whole and parts of the other fares, then failed.
     requests = ops.distinct_requests(rows)
-    rates = fx.fx_rates(quotes, requests.select("run_date"))
-    tables._write(tables.prepare_fares(ops.fare_rows(requests, rates), 1), store.fares_path, replace=True)
-    half = store.read_fares(spark).count()
-    result = ingest_batch(spark, rows, quotes, store)
-    assert result.batch_id == 1
-    assert store.read_fares(spark).count() == half
-    assert store.read_fetch_log(spark).count() == 9
+    fares = ops.fare_rows(requests, fx.fx_rates(quotes, requests.select("run_date")))
+    store.append_fares(fares.where("request_id = 1 or id % 3 <> 0"), 1)
+    store.append_fetch_log(ops.fetch_log_build(requests).where("id = 1"), 1)
+    # Before the rerun, more requests landed, one of them with a lower id.
+    result = ingest_batch(spark, B.responses(spark, _requests(0, 12)), quotes, store)
+    whole = FareStore(f"{work}/whole")
+    ingest_batch(spark, B.responses(spark, _requests(0, 12)), quotes, whole)
+    assert result.batch_id == 0
+    assert _sorted(store.read_fares(spark)) == _sorted(whole.read_fares(spark))
+    assert _sorted(store.read_fetch_log(spark)) == _sorted(whole.read_fetch_log(spark))
+    counts = whole.read_counts(spark).first()
+    assert (counts.requests, counts.offers_missing) == (12, 9)
+
+
+def test_large_request_ids_are_recovered(spark):
+    from farelens.plans.collection import with_request_keys
+
+    ids = [10**15 + i for i in range(50)]
+    fares = spark.createDataFrame([(i * 1000 + 999,) for i in ids], "id long")
+    assert sorted((r.request_id, r.pos) for r in with_request_keys(fares).collect()) == [(i, 999) for i in ids]
+
+
+def test_streams_read_tables_of_several_part_files(spark, small_dir):
+    from farelens.plans import collection, streams
+    from farelens.sources.tables import read_table
+
+    folder = fresh_folder(spark, "test-parts")
+    for name in ("fares", "fetch_log", "search_responses", "fx_quotes"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert _sorted(streams.daily_rollup_stream(spark, folder)) == _sorted(
+        rollups.daily_fare_rollup(read_table(spark, folder, "fares"))
+    )
+    assert _sorted(streams.fetch_health_stream(spark, folder)) == _sorted(
+        rollups.daily_route_health(read_table(spark, folder, "fetch_log"))
+    )
+    streamed = streams.incremental_ingest(spark, folder)
+    assert streamed.count() == collection.fare_records(spark, folder).count() > 0
 
 
 def test_init_tables_keeps_rows(spark, small_dir):
