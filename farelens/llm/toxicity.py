@@ -117,7 +117,8 @@ def _scorer(kept: np.ndarray, weights: np.ndarray) -> Callable:
                 known = np.flatnonzero(dense[found])
                 once = np.unique(row[known] << FEATURE_BITS | found[known])
                 total = np.bincount(once >> FEATURE_BITS, dense[once & ((1 << FEATURE_BITS) - 1)], last - first)
-                scores[first:last] = 1 / (1 + np.exp(-np.clip(total + bias, -500, 500)))
+                with np.errstate(over="ignore"):
+                    scores[first:last] = 1 / (1 + np.exp(-(total + bias)))
             columns = batch.columns[:-1] + [pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "_score"])
 
