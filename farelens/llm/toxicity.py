@@ -81,27 +81,36 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield first, last, np.concatenate(rows), np.maximum(np.concatenate(found), np.uint64(1)).astype(np.int64)
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features with a weight, and the weights, learned from all rows of one partition."""
+    parts, sizes, labels = [], [], []
+    for batch in batches:
+        labels.append(batch.column("label").to_numpy(zero_copy_only=False).astype(float))
+        for first, last, row, found in features(batch.column("text")):
+            bias = np.arange(last - first) << FEATURE_BITS
+            once = np.unique(np.concatenate((bias, row << FEATURE_BITS | found)))
+            parts.append((once & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
+            sizes.append(np.bincount(once >> FEATURE_BITS, minlength=last - first))
+    if parts:
+        starts = np.append(0, np.cumsum(np.concatenate(sizes)))
+        weights = Ftrl().fit(np.concatenate(parts), starts, np.concatenate(labels))
+        kept = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept].astype(float))], ["feature", "weight"])
+
+
 def learn(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Features with a weight, and the weights, from rows of (``text``, ``label``)."""
+    """Features with a weight, and the weights, from rows of (``text``, ``label``).
+
+    The bounded sample is one partition, so one task learns from it; only the
+    weights reach the driver.
+    """
     sample = (
-        labelled.where("label in (0, 1)")
-        .orderBy(F.xxhash64("text", F.lit(5)), "label")
-        .limit(TRAINING_ROWS)
-        .toArrow()
+        labelled.where("label in (0, 1)").orderBy(F.xxhash64("text", F.lit(5)), "label").limit(TRAINING_ROWS).coalesce(1)
     )
-    if not len(sample):
+    model = map_batches(sample, _train, "feature long, weight double").toArrow()
+    if not len(model):
         return np.array([0]), np.array([-np.inf])
-    labels = sample["label"].to_numpy().astype(float)
-    parts, sizes = [], []
-    for first, last, row, found in features(sample["text"].combine_chunks()):
-        bias = np.arange(last - first) << FEATURE_BITS
-        once = np.unique(np.concatenate((bias, row << FEATURE_BITS | found)))
-        parts.append((once & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-        sizes.append(np.bincount(once >> FEATURE_BITS, minlength=last - first))
-    del sample
-    weights = Ftrl().fit(np.concatenate(parts), np.append(0, np.cumsum(np.concatenate(sizes))), labels)
-    kept = np.flatnonzero(weights)
-    return kept, weights[kept]
+    return model["feature"].to_numpy(), model["weight"].to_numpy()
 
 
 def _scorer(kept: np.ndarray, weights: np.ndarray) -> Callable:
