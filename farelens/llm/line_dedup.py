@@ -133,12 +133,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs deleted from ``text``, and their line numbers in ``removed_lines``."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     removed = written(repeated_runs(written(hashed_lines(keyed), "lines")), "repeated-lines")
-    # Line by line: a text that has the cut mark itself keeps it.
-    lines = F.split("text", r"(?<=\n)|(?<=[.!?] )")
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("removed", i)), "")
+    # The few texts that have the cut mark itself are split by a pattern, and keep it.
+    marked = F.split("text", r"(?<=\n)|(?<=[.!?] )")
+    lines = F.when(F.col("removed").isNull(), None).when(F.contains("text", F.lit(CUT)), marked).otherwise(cut_lines(F.col("text")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
+    kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "")
     return (
         keyed.join(removed, "_key", "left")
+        .withColumn("_lines", lines)
         .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept))
         .withColumn("removed_lines", F.coalesce("removed", F.array().cast("array<int>")))
-        .drop("_key", "removed")
+        .drop("_key", "removed", "_lines")
     )
