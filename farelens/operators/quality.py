@@ -271,7 +271,7 @@ def mode_outcomes_daily(requests: DataFrame) -> DataFrame:
     return with_winner(requests).groupBy("run_date").agg(
         F.count_if(won & (mode == "local")).alias("won_local"),
         F.count_if(won & (mode == "fallback")).alias("won_fallback"),
-        F.count_if(won & mode.isNotNull() & ~mode.isin("local", "fallback")).alias("won_other"),
+        F.count_if(won & ~F.coalesce(mode.isin("local", "fallback"), F.lit(False))).alias("won_other"),
         F.count_if(~won).alias("failed"),
     ).select(
         "run_date",
