@@ -164,15 +164,15 @@ def span_model(found: DataFrame) -> dict[str, float] | None:
         found.select(F.inline(F.concat("base", "proposed")))
         .groupBy("kind", *VOTES, *SHAPE)
         .agg(F.count("*").alias("n"))
-        .toPandas()
+        .collect()
     )
-    if rows.empty:
+    if not rows:
         return None
-    for i, kind in enumerate(KINDS):
-        rows[f"is_{kind}"] = (rows["kind"] == i).astype(int)
-    counts = rows["n"].to_numpy(float)
-    likely = reliabilities(rows[list(VOTES)].to_numpy(), counts)
-    weights = logistic(rows[features].to_numpy(float), likely, counts)
+    counts = np.array([r["n"] for r in rows], float)
+    votes = np.array([[r[name] for name in VOTES] for r in rows])
+    is_kind = np.array([[r["kind"] == i for i in range(len(KINDS))] for r in rows])
+    shapes = np.array([[r[name] for name in (*VOTES[1:], *SHAPE)] for r in rows])
+    weights = logistic(np.hstack((is_kind, shapes)).astype(float), reliabilities(votes, counts), counts)
     return dict(zip(["bias", *features], map(float, weights), strict=True))
 
 
