@@ -28,6 +28,9 @@ LINE_ENDS = ("\n", ". ", "! ", "? ")
 CUT = "\x01"
 # A match is followed this many lines beyond its outermost fingerprints. Longer runs hold more fingerprints.
 REACH = 32
+# A line is one number: a hash of its text above its number of words in these low bits, MOST_WORDS standing for more.
+WORD_BITS = 6
+MOST_WORDS = (1 << WORD_BITS) - 1
 
 
 def cut_lines(text: Column) -> Column:
@@ -37,18 +40,24 @@ def cut_lines(text: Column) -> Column:
     return F.split(text, CUT)
 
 
+def line_number(line: Column) -> Column:
+    """The hash of a line with its number of words."""
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.shiftleft(F.xxhash64(line), WORD_BITS).bitwiseOR(F.least(words, F.lit(MOST_WORDS)).cast("long"))
+
+
+def words_in(line: Column) -> Column:
+    """Number of words of a hashed line, at most MOST_WORDS."""
+    return line.bitwiseAND(F.lit(MOST_WORDS).cast("long"))
+
+
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per document (``_key``): its id and the hash and number of words of each line."""
+    """One row per document (``_key``): its id and its hashed lines."""
     trimmed = F.transform(cut_lines(F.replace("text", F.lit(CUT), F.lit(" "))), lambda x: F.trim(x))
     return (
         docs.where("length(text) > 0")
         .select("_key", "doc_id", trimmed.alias("_lines"))
-        .select(
-            "_key",
-            "doc_id",
-            F.transform("_lines", lambda x: F.xxhash64(x)).alias("hashes"),
-            F.transform("_lines", lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"),
-        )
+        .select("_key", "doc_id", F.transform("_lines", line_number).alias("hashes"))
         .dropDuplicates(["_key"])
     )
 
@@ -65,11 +74,11 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     def chosen_gram(x: Column, i: Column) -> Column:
         below = {step: x <= F.coalesce(F.get("_grams", i + step), x) for step in (-2, -1, 1, 2)}
         smallest = (below[1] & (below[2] | below[-1])) | (below[-1] & below[-2])
-        wordy = F.get("words", i) + F.coalesce(F.get("words", i + 1), F.lit(0)) >= MIN_WORDS // 2
+        wordy = words_in(F.get("hashes", i)) + F.coalesce(words_in(F.get("hashes", i + 1)), F.lit(0)) >= MIN_WORDS // 2
         return F.when(smallest | wordy, x)
 
     chosen = F.transform("_grams", chosen_gram)
-    long_lines = F.transform("hashes", lambda x, i: F.when(F.get("words", i) >= MIN_WORDS, x))
+    long_lines = F.transform("hashes", lambda x: F.when(words_in(x) >= MIN_WORDS, x))
     both = with_grams.select("_key", "doc_id", chosen.alias("_chosen"), long_lines.alias("_long"))
     return (
         both.select("_key", "doc_id", F.posexplode_outer("_chosen").alias("at", "print"))
@@ -99,26 +108,32 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     )
     # Only the lines around a match travel on, not whole documents.
     start = F.greatest(F.col("low") - REACH, -F.col("shift"), F.lit(0))
-    around = lambda array, skip: F.slice(array, F.col("start") + skip + 1, F.col("high") + REACH + 1 - F.col("start"))
+    around = lambda skip: F.slice("hashes", F.col("start") + skip + 1, F.col("high") + REACH + 1 - F.col("start"))
     mine = (
         matches.withColumn("start", start)
-        .join(lines.select("_key", "hashes", "words"), "_key")
-        .select("_key", "_from", "shift", "start", "high", around("hashes", 0).alias("_mine"), around("words", 0).alias("words"))
+        .join(lines.select("_key", "hashes"), "_key")
+        .select("_key", "_from", "shift", "start", "high", around(F.lit(0)).alias("_mine"))
+        .alias("m")
+    )
+    # The same columns under the same names: Spark shuffles the lines once for both joins.
+    earlier = lines.select("_key", "hashes").alias("e")
+    both = mine.join(earlier, F.col("m._from") == F.col("e._key")).select(
+        "m._key", "start", "_mine", around(F.col("shift")).alias("_earlier")
     )
-    earlier = lines.select(F.col("_key").alias("_from"), "hashes")
-    both = mine.join(earlier, "_from").select("_key", "start", "words", "_mine", around("hashes", F.col("shift")).alias("_earlier"))
     same = F.zip_with("_mine", "_earlier", lambda x, y: F.coalesce(x == y, F.lit(False)))
     edge = lambda step: F.filter(
         F.sequence(F.lit(0), F.size("_same") - 1),
         lambda i: F.get("_same", i) & ~F.coalesce(F.get("_same", i + step), F.lit(False)),
     )
     words_of = lambda run: F.aggregate(
-        F.slice("words", run["start"] + 1, run["end"] - run["start"] + 1), F.lit(0), lambda total, x: total + x
+        F.slice("_mine", run["start"] + 1, run["end"] - run["start"] + 1),
+        F.lit(0).cast("long"),
+        lambda total, x: total + words_in(x),
     )
     runs = F.arrays_zip(edge(-1).alias("start"), edge(1).alias("end"))
     return (
-        both.select("_key", "start", "words", same.alias("_same"))
-        .select("_key", "start", "words", runs.alias("_runs"))
+        both.select("_key", "start", "_mine", same.alias("_same"))
+        .select("_key", "start", "_mine", runs.alias("_runs"))
         .select("_key", "start", F.explode_outer(F.filter("_runs", lambda run: words_of(run) >= MIN_WORDS)).alias("run"))
         .where("run is not null")
         .select("_key", (F.col("start") + F.col("run.start")).alias("low"), (F.col("start") + F.col("run.end")).alias("high"))
