@@ -8,7 +8,7 @@ exactly zero, so the model is a short list that every task receives.
 Null and empty texts have no features and get the score of the bias alone.
 The model is learned from a bounded sample of labelled rows. Without labelled
 rows every score is 0. Repeated labels or documents count as often as they
-occur.
+occur in the sample.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from farelens.llm import words
 from farelens.llm.tables import map_batches
 
 FEATURE_BITS = 22
-# Most labelled documents the model is learned from, chosen by a hash of their text.
+# Most labelled documents the model is learned from, chosen by a hash of their id.
 TRAINING_ROWS = 12_000
 REJECT_AT = 0.7
 
@@ -142,9 +142,17 @@ def scored(docs: DataFrame, labelled: DataFrame, *columns: Column | str) -> Data
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the two thirds of documents that the model may learn from."""
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label")).where("label is not null")
-    return docs.where(~held_out()).join(known, F.col("doc_id") == F.col("_id")).select("text", "label")
+    """Texts and labels of a sample of the two thirds of documents that the model may learn from.
+
+    The sample is drawn from the ids, before any text is read. It has at most
+    TRAINING_ROWS labels, so it can be sent to every task.
+    """
+    usable = F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()
+    known = labels.where(usable).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label"))
+    place = F.xxhash64("_id", F.lit(5))
+    drawn = known.where(F.pmod(place, F.lit(max(known.count(), 1))) < TRAINING_ROWS)
+    sample = F.broadcast(drawn.orderBy(place, "label").limit(TRAINING_ROWS))
+    return docs.join(sample, F.col("doc_id") == F.col("_id")).select("text", "label")
 
 
 def held_out() -> Column:
