@@ -5,11 +5,12 @@ per band and the recall wanted at the threshold. Candidates are then verified
 on their full n-gram sets. Documents with equal sets are joined once, as one.
 
 Buckets of at most SMALL_BUCKET texts list all their pairs. In a larger
-bucket each text is compared with the bucket's most central text, the one that
-shares the most buckets with others, and the bucket is split by the next band
-and treated again. A group of any size so gets a number of comparisons in
-proportion to its size, and its texts are tied into one class through links
-that were all verified.
+bucket each text is first compared with the bucket's most central text, the one
+that shares the most buckets with others. That ties nearly all texts of a group
+into one class. Those still outside are then compared with every text of the
+bucket that is in another class, so each similar pair that shares a band ends
+up in one class, while a large group of similar texts is not compared pair by
+pair. Only texts that share bands without being similar enough are.
 
 Texts of fewer than five words have one n-gram, the whole text. Texts without
 words are alike only if they are equal; a null text counts as an empty one.
@@ -35,8 +36,7 @@ GRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.998
 BAND_ROWS = 6
-SMALL_BUCKET = 12
-SPLITS = 3
+SMALL_BUCKET = 100
 # Bits of an n-gram's hash that are kept within its document's set.
 GRAM_BITS = 44
 
@@ -122,35 +122,16 @@ def _reader(wanted: np.ndarray) -> Callable:
     return read
 
 
-def candidates(sets: DataFrame, bands: int) -> DataFrame:
-    """Pairs of sets (``a`` < ``b``) worth comparing, from rows of (``set``, ``n``, ``bands``)."""
-    following = [F.expr(f"bands[(i + {step}) % {bands}]").alias(f"k{step}") for step in range(SPLITS)]
-    level = (
-        sets.where("n > 0")
-        .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .select("set", "n", *following)
-        .withColumn("bucket", F.xxhash64("k0"))
-    )
-    found = []
-    for step in range(1, SPLITS + 1):
-        shared = level.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = written(level.join(shared, "bucket"), "buckets")
-        small = members.where(F.col("size") <= SMALL_BUCKET).select("bucket", "set", "n")
-        other = small.select("bucket", F.col("set").alias("set2"), F.col("n").alias("n2"))
-        found.append(small.join(other, "bucket").where("set < set2").select("set", "n", "set2", "n2"))
-        large = members.where(F.col("size") > SMALL_BUCKET)
-        shares = large.groupBy("set").agg(F.sum("size").alias("shares"))
-        centre = (
-            large.join(shares, "set").groupBy("bucket").agg(F.max(F.struct("shares", "set", "n")).alias("centre"))
-            .select("bucket", F.col("centre.set").alias("set2"), F.col("centre.n").alias("n2"))
-        )
-        found.append(large.join(centre, "bucket").where("set <> set2").select("set", "n", "set2", "n2"))
-        if step < SPLITS:
-            level = large.drop("size").withColumn("bucket", F.xxhash64("bucket", f"k{step}"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    # Sets whose sizes differ by more than the threshold allows cannot be that similar.
+def shared_buckets(sets: DataFrame, bands: int) -> DataFrame:
+    """(``bucket``, ``set``, ``n``, ``size``) for buckets of two or more sets, from rows of (``set``, ``n``, ``bands``)."""
+    members = sets.where("n > 0").select("set", "n", F.posexplode("bands").alias("i", "key"))
+    members = members.select("set", "n", F.xxhash64("i", "key").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(shared, "bucket")
+
+
+def _alike_in_size(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b``; sets whose sizes differ by more than the threshold allows cannot be that similar."""
     return (
         pairs.where(F.least("n", "n2") >= THRESHOLD * F.greatest("n", "n2"))
         .select(F.least("set", "set2").alias("a"), F.greatest("set", "set2").alias("b"))
@@ -158,16 +139,43 @@ def candidates(sets: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> DataFrame:
-    """Verified links (``u``, ``v``) between different n-gram sets."""
-    sets = written(digest.select("set", "n", "bands", "_key").dropDuplicates(["set"]), "gram-sets")
-    pairs = written(candidates(sets, bands), "gram-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = ends.join(sets, "set").select(F.col("set").bitwiseXOR(F.col("_key")).alias("one"))
-    grams = written(
-        map_batches(docs.select("_key", "text"), _reader(bit_filter(wanted, "one")), "set long, grams array<long>"),
-        "grams",
+def first_pairs(buckets: DataFrame) -> DataFrame:
+    """All pairs of each small bucket, and each set of a large one with the bucket's centre."""
+    small = buckets.where(F.col("size") <= SMALL_BUCKET).select("bucket", "set", "n")
+    other = small.select("bucket", F.col("set").alias("set2"), F.col("n").alias("n2"))
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    shares = large.groupBy("set").agg(F.sum("size").alias("shares"))
+    centre = (
+        large.join(shares, "set").groupBy("bucket").agg(F.max(F.struct("shares", "set", "n")).alias("centre"))
+        .select("bucket", F.col("centre.set").alias("set2"), F.col("centre.n").alias("n2"))
+    )
+    listed = small.join(other, "bucket").where("set < set2").select("set", "n", "set2", "n2")
+    return _alike_in_size(
+        listed.unionByName(large.join(centre, "bucket").where("set <> set2").select("set", "n", "set2", "n2"))
+    )
+
+
+def remaining_pairs(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of large buckets whose sets are not in one class yet.
+
+    Most sets of a bucket are in its main class. Only the others are paired,
+    with every set of another class.
+    """
+    classes = roots.withColumnRenamed("node", "set")
+    large = buckets.where(F.col("size") > SMALL_BUCKET).join(classes, "set", "left")
+    large = written(large.select("bucket", "set", "n", F.coalesce("root", "set").alias("root")), "bucket-classes")
+    main = (
+        large.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+        .groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("classes"))
+        .where("classes > 1").select("bucket", F.col("main.root").alias("main"))
     )
+    others = large.join(main, "bucket").where("root <> main")
+    every = large.select("bucket", F.col("set").alias("set2"), F.col("n").alias("n2"), F.col("root").alias("root2"))
+    return _alike_in_size(others.join(every, "bucket").where("root <> root2"))
+
+
+def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """The pairs whose full n-gram sets are similar, as links (``u``, ``v``)."""
     left, right = (grams.select(F.col("set").alias(x), F.col("grams").alias(f"g{x}")) for x in "ab")
     both = F.size(F.array_intersect("ga", "gb"))
     return (
@@ -178,11 +186,27 @@ def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> DataFrame:
     )
 
 
+def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> tuple[DataFrame, DataFrame]:
+    """Verified links (``u``, ``v``) between different n-gram sets, and the classes (``node``, ``root``) they form."""
+    sets = written(digest.select("set", "n", "bands", "_key").dropDuplicates(["set"]), "gram-sets")
+    buckets = written(shared_buckets(sets, bands), "buckets")
+    wanted = buckets.select("set").distinct().join(sets, "set").select(F.col("set").bitwiseXOR(F.col("_key")).alias("one"))
+    grams = written(
+        map_batches(docs.select("_key", "text"), _reader(bit_filter(wanted, "one")), "set long, grams array<long>"),
+        "grams",
+    )
+    links = written(verified(written(first_pairs(buckets), "gram-pairs"), grams), "similar")
+    roots = components(links)
+    more = written(verified(written(remaining_pairs(buckets, roots), "gram-pairs"), grams), "similar")
+    return links.unionByName(more), components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more))
+
+
 def classed(docs: DataFrame) -> DataFrame:
     """doc_id, ``_key``, class_id and n_links for each row of (``_key``, ``doc_id``, ``text``).
 
-    ``class_id`` names the group of texts tied by verified links; ``n_links``
-    counts the different texts that this one was found similar to.
+    ``class_id`` names the group of texts tied by verified links. ``n_links``
+    counts the different texts that this one was compared with and found
+    similar to: all similar ones unless the group is larger than SMALL_BUCKET.
     """
     bands = n_bands(THRESHOLD, RECALL, BAND_ROWS)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -194,9 +218,9 @@ def classed(docs: DataFrame) -> DataFrame:
         ),
         "signatures",
     )
-    links = written(similar_sets(docs, digest, bands), "similar")
+    links, classes = similar_sets(docs, digest, bands)
     linked = links.select(F.explode(F.array("u", "v")).alias("set")).groupBy("set").agg(F.count("*").alias("n_links"))
-    roots = linked.join(components(links).withColumnRenamed("node", "set"), "set", "left")
+    roots = linked.join(classes.withColumnRenamed("node", "set"), "set", "left")
     return digest.select("doc_id", "_key", "set").join(written(roots, "classes"), "set", "left").select(
         "doc_id",
         "_key",

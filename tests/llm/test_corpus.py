@@ -104,6 +104,26 @@ def test_large_group_of_near_copies_stays_together(spark):
     assert len({r.class_id for r in ngram_join.similar_documents(near).collect()}) == 1
 
 
+def test_classes_match_brute_force_in_large_buckets(spark, monkeypatch):
+    """Texts drift away from each other, so that no single one is similar to all."""
+    monkeypatch.setattr(ngram_join, "SMALL_BUCKET", 3)
+    words, rng, texts = _prose(6, 400).split(), random.Random(6), []
+    for _ in range(80):
+        words[rng.randrange(400)] = f"edit{len(texts)}"
+        texts.append(" ".join(words))
+    grams = [{tuple(t.split()[i: i + 5]) for i in range(396)} for t in texts]
+    similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    expected = list(range(80))
+    for i in range(80):
+        for j in range(i):
+            if similar(grams[i], grams[j]) and expected[i] != expected[j]:
+                old, new = expected[i], expected[j]
+                expected = [new if x == old else x for x in expected]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in ngram_join.similar_documents(rows).collect()}
+    assert len({(found[i], expected[i]) for i in range(80)}) == len(set(found.values())) == len(set(expected))
+
+
 def test_passages(spark, docs, nothing):
     long_item, copied = " ".join(_prose(3, 60).split()[20:35]), _prose(9, 40)
     items = [("a", long_item.upper()), ("b", "Two, words!"), ("c", copied), ("d", None), ("d", "..."), (None, "absent phrase")]
