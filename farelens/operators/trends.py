@@ -148,3 +148,50 @@ def cheapest_offers(fares: DataFrame, k: int = 3) -> DataFrame:
         "airline",
         "price_total",
     )
+
+
+def record_low_fares(fares: DataFrame) -> DataFrame:
+    """Days on which a route's fare at a horizon fell below all earlier days', with the offer to book.
+
+    Each day is reduced to its cheapest offer before days are compared. The
+    first day of a series has nothing to beat.
+    """
+    offer = F.struct("price_total", "id", "airline", "departure_date")
+    days = (
+        fares.where("price_total is not null")
+        .groupBy(*ROUTE_HORIZON, fetch_date().alias("fetch_date"))
+        .agg(F.min(offer).alias("best"))
+    )
+    earlier = Window.partitionBy(*ROUTE_HORIZON).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.withColumn("prev_low", F.min("best.price_total").over(earlier))
+        .where("best.price_total < prev_low")
+        .select(
+            *ROUTE_HORIZON,
+            "fetch_date",
+            F.col("best.price_total").alias("min_fare"),
+            "prev_low",
+            (F.col("prev_low") - F.col("best.price_total")).alias("drop"),
+            "best.id",
+            "best.airline",
+            "best.departure_date",
+        )
+    )
+
+
+def nonstop_premium(fares: DataFrame) -> DataFrame:
+    """What flying direct costs: mean nonstop against mean connecting fare per route and horizon, in percent."""
+    price = F.col("price_total")
+    nonstop, connecting = F.col("stops") == 0, F.col("stops") > 0
+    return (
+        fares.groupBy(*ROUTE_HORIZON)
+        .agg(
+            F.count(F.when(nonstop, price)).alias("n_nonstop"),
+            F.count(F.when(connecting, price)).alias("n_connecting"),
+            mean_when(nonstop, price).alias("avg_nonstop"),
+            mean_when(connecting, price).alias("avg_connecting"),
+        )
+        .withColumn(
+            "premium_pct", F.try_divide(F.col("avg_nonstop") - F.col("avg_connecting"), F.col("avg_connecting")) * 100
+        )
+    )

@@ -301,3 +301,13 @@ def carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_horizon_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap between the cheapest and the dearest carrier's mean fare, per route, day and horizon."""
     return competition.route_horizon_spread(read_table(spark, data_dir, "fares"))
+
+
+def record_low_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a route's fare fell below everything seen before."""
+    return trends.record_low_fares(read_table(spark, data_dir, "fares"))
+
+
+def nonstop_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean nonstop against mean connecting fare per route and horizon."""
+    return trends.nonstop_premium(read_table(spark, data_dir, "fares"))

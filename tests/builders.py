@@ -40,9 +40,9 @@ def no_quotes(spark):
     return spark.createDataFrame([], FX_QUOTES)
 
 
-def fare(id_, price, origin="AAA", destination="BBB", days_ahead=30, fetched_at=STAMP, airline="Testair", raw=None):
+def fare(id_, price, origin="AAA", destination="BBB", days_ahead=30, fetched_at=STAMP, airline="Testair", raw=None, stops=0):
     return (id_, fetched_at, origin, destination, (fetched_at + dt.timedelta(days=days_ahead)).date(), days_ahead,
-            airline, price, price, "USD", "2 hr", 0, raw)
+            airline, price, price, "USD", "2 hr", stops, raw)
 
 
 def fares(spark, rows):

@@ -39,6 +39,25 @@ def test_cheapest_offers_keeps_the_latest_day(spark):
     assert [(r.rank, r.id) for r in trends.cheapest_offers(B.fares(spark, fares)).orderBy("rank").collect()] == [(1, 4), (2, 2)]
 
 
+def test_record_low_fares(spark):
+    day = lambda n: B.STAMP + dt.timedelta(days=n)
+    prices = [(0, 50.0), (1, 60.0), (2, 50.0), (3, 40.0), (3, 40.0), (3, None), (4, 30.5)]
+    # The rows of later days come first: the order of appending does not matter.
+    fares = [B.fare(i, p, fetched_at=day(n)) for i, (n, p) in enumerate(reversed(prices))]
+    rows = trends.record_low_fares(B.fares(spark, fares)).orderBy("fetch_date").collect()
+    assert [(r.fetch_date, r.min_fare, r.prev_low, r["drop"], r.id) for r in rows] == [
+        (day(3).date(), 40.0, 50.0, 10.0, 2), (day(4).date(), 30.5, 40.0, 9.5, 0)
+    ]
+
+
+def test_nonstop_premium(spark):
+    offers = [(0, 150.0), (0, 90.0), (1, 100.0), (2, 60.0), (None, 1.0), (0, None)]
+    row = trends.nonstop_premium(B.fares(spark, [B.fare(i, p, stops=s) for i, (s, p) in enumerate(offers)])).first()
+    assert (row.n_nonstop, row.n_connecting, row.avg_nonstop, row.avg_connecting, row.premium_pct) == (2, 2, 120.0, 80.0, 50.0)
+    only = trends.nonstop_premium(B.fares(spark, [B.fare(1, 10.0, stops=0)])).first()
+    assert only.avg_connecting is None and only.premium_pct is None
+
+
 def test_large_prices_and_stops_count(spark):
     row = reports.route_horizon_stats(B.fares(spark, [B.fare(1, 100.0), B.fare(2, 2e16)]), B.routes(spark, [])).first().asDict()
     assert 10_000_000_000_000_050 in row.values() and 2 in row.values()
