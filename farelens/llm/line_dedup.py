@@ -1,13 +1,18 @@
 """Delete runs of lines that repeat earlier ones, within a document or across documents.
 
-A text is cut into lines at line breaks and after sentences. Two neighbouring
-lines form a gram. Of every three neighbouring grams the one with the smallest
-hash is a fingerprint, so each shared run of four lines holds one. Shorter
-runs can reach MIN_WORDS words only with long lines: grams of half as many
-words, and single lines of as many, are fingerprints too. A fingerprint is joined
-only to its first occurrence, in order of document id and position; from
-there the match is extended line by line both ways. Extended runs of at least
-MIN_WORDS words are deleted, and the first occurrence always stays.
+A text is cut into lines at line breaks and after sentences. A passage is a run
+of whole lines that has MIN_WORDS words, and would have fewer without its first
+or without its last line. Each run of at least MIN_WORDS words is made up of
+passages. All but the first occurrence of a passage, in order of document id
+and position, are deleted. An occurrence may overlap the one before: of a line
+that is repeated hundreds of times in a row, the first stays.
+
+Most passages occur once. To leave them out early, two neighbouring lines form
+a gram. Of every three neighbouring grams the one with the smallest hash is a
+fingerprint, so each run of four lines holds one. Shorter runs reach MIN_WORDS
+words only with long lines: grams of half as many words, and single lines of as
+many, are fingerprints too. Only passages that hold a fingerprint found more
+than once are compared.
 
 Null texts stay null, and empty texts stay empty. A null id comes first. Rows
 that are equal in id and text are one document and keep equal texts. An empty
@@ -16,7 +21,7 @@ table gives an empty result. Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import written
@@ -26,8 +31,8 @@ MIN_WORDS = 50
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 # Marks the cuts. Where a text has this character itself, a blank stands in for it while lines are compared.
 CUT = "\x01"
-# A match is followed this many lines beyond its outermost fingerprints. Longer runs hold more fingerprints.
-REACH = 32
+# Most passages have at most this many lines. None has more than MIN_WORDS, as each line counts as a word at least.
+USUAL_LINES = 10
 # A line is one number: a hash of its text above its number of words in these low bits, MOST_WORDS standing for more.
 WORD_BITS = 6
 MOST_WORDS = (1 << WORD_BITS) - 1
@@ -63,7 +68,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """(``_key``, ``doc_id``, ``at``, ``print``): the fingerprints of each document and their lines.
+    """(``_key``, ``at``, ``print``): the fingerprints of each document and their lines.
 
     The outer form of explode keeps Spark from pushing a filter on the array's
     size below the projections, where it would hash all lines for each line.
@@ -79,68 +84,86 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 
     chosen = F.transform("_grams", chosen_gram)
     long_lines = F.transform("hashes", lambda x: F.when(words_in(x) >= MIN_WORDS, x))
-    both = with_grams.select("_key", "doc_id", chosen.alias("_chosen"), long_lines.alias("_long"))
+    both = with_grams.select("_key", chosen.alias("_chosen"), long_lines.alias("_long"))
     return (
-        both.select("_key", "doc_id", F.posexplode_outer("_chosen").alias("at", "print"))
+        both.select("_key", F.posexplode_outer("_chosen").alias("at", "print"))
         .unionByName(
-            both.where(F.exists("_long", lambda x: x.isNotNull())).select(
-                "_key", "doc_id", F.posexplode_outer("_long").alias("at", "print")
-            )
+            both.where(F.exists("_long", lambda x: x.isNotNull())).select("_key", F.posexplode_outer("_long").alias("at", "print"))
         )
         .where("print is not null")
     )
 
 
+def passage_end(start: Column) -> Column:
+    """The first line with which the lines from ``start`` on have MIN_WORDS words; null if the text ends before."""
+    one_line = 1 << 16
+
+    def within(lines: int) -> Column:
+        read = F.aggregate(
+            F.slice("hashes", start + 1, lines),
+            F.lit(0).cast("long"),
+            lambda seen, x: F.when(seen % one_line >= MIN_WORDS, seen).otherwise(seen + one_line + words_in(x)),
+        )
+        return F.transform(F.array(read), lambda x: F.when(x % one_line >= MIN_WORDS, start + (x / one_line).cast("int") - 1))[0]
+
+    return F.coalesce(within(USUAL_LINES), within(MIN_WORDS))
+
+
+def passages(lines: DataFrame) -> DataFrame:
+    """(``_key``, ``doc_id``, ``low``, ``high``, ``passage``): first line, last line and hash of passages that may be repeated."""
+    found = fingerprints(lines)
+    repeated = found.groupBy("print").agg(F.count("*").alias("_n")).where("_n > 1").select("print")
+    near = found.join(repeated, "print").groupBy("_key").agg(F.array_sort(F.collect_set("at")).alias("_near"))
+
+    def starts(at: Column, i: Column) -> Column:
+        """The lines whose next fingerprint is at ``at``, if a passage from there can reach it."""
+        after = F.when(i > 0, F.get("_near", i - 1) + 1)
+        low = F.greatest(after, at - (MIN_WORDS - 1), F.lit(0))
+        return F.transform(F.sequence(low, at), lambda start: F.struct(start.alias("low"), at.alias("at")))
+
+    def from_start(start: Column) -> Column:
+        """Passages from one line end before the earliest end from the next line, but there is one at least."""
+        end = F.get("_ends", start["low"])
+        last = F.greatest(end, F.coalesce(F.get("_ends", start["low"] + 1), F.size("hashes")) - 1)
+        return F.transform(
+            F.filter(F.sequence(end, last), lambda high: high >= start["at"]),
+            lambda high: F.struct(
+                start["low"].alias("low"),
+                high.alias("high"),
+                F.xxhash64(F.slice("hashes", start["low"] + 1, high - start["low"] + 1)).alias("passage"),
+            ),
+        )
+
+    return (
+        lines.join(near, "_key")
+        .withColumn("_ends", F.transform("hashes", lambda x, i: passage_end(i)))
+        .withColumn("_starts", F.filter(F.flatten(F.transform("_near", starts)), lambda x: F.get("_ends", x["low"]).isNotNull()))
+        .select("_key", "doc_id", F.explode_outer(F.flatten(F.transform("_starts", from_start))).alias("_passage"))
+        .where("_passage is not null")
+        .select("_key", "doc_id", "_passage.*")
+    )
+
+
 def repeated_runs(lines: DataFrame) -> DataFrame:
     """``_key`` and the sorted numbers (from 0) of the lines to delete."""
-    found = fingerprints(lines)
+    found = written(passages(lines), "passages")
     first = (
-        found.groupBy("print")
-        .agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "_key", "at")).alias("first"))
+        found.groupBy("passage")
+        .agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "_key", "low")).alias("first"))
         .where("_n > 1")
-        .select("print", F.col("first._key").alias("_from"), F.col("first.at").alias("_there"))
-    )
-    matches = (
-        found.join(first, "print")
-        .where("_key <> _from or at <> _there")
-        .groupBy("_key", "_from", (F.col("_there") - F.col("at")).alias("shift"))
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    )
-    # Only the lines around a match travel on, not whole documents.
-    start = F.greatest(F.col("low") - REACH, -F.col("shift"), F.lit(0))
-    around = lambda skip: F.slice("hashes", F.col("start") + skip + 1, F.col("high") + REACH + 1 - F.col("start"))
-    mine = (
-        matches.withColumn("start", start)
-        .join(lines.select("_key", "hashes"), "_key")
-        .select("_key", "_from", "shift", "start", "high", around(F.lit(0)).alias("_mine"))
-        .alias("m")
-    )
-    # The same columns under the same names: Spark shuffles the lines once for both joins.
-    earlier = lines.select("_key", "hashes").alias("e")
-    both = mine.join(earlier, F.col("m._from") == F.col("e._key")).select(
-        "m._key", "start", "_mine", around(F.col("shift")).alias("_earlier")
-    )
-    same = F.zip_with("_mine", "_earlier", lambda x, y: F.coalesce(x == y, F.lit(False)))
-    edge = lambda step: F.filter(
-        F.sequence(F.lit(0), F.size("_same") - 1),
-        lambda i: F.get("_same", i) & ~F.coalesce(F.get("_same", i + step), F.lit(False)),
-    )
-    words_of = lambda run: F.aggregate(
-        F.slice("_mine", run["start"] + 1, run["end"] - run["start"] + 1),
-        F.lit(0).cast("long"),
-        lambda total, x: total + words_in(x),
+        .select("passage", F.col("first._key").alias("_from"), F.col("first.low").alias("_there"))
     )
-    runs = F.arrays_zip(edge(-1).alias("start"), edge(1).alias("end"))
+    # Passages overlap: each adds the lines after those before it.
+    before = Window.partitionBy("_key").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        both.select("_key", "start", "_mine", same.alias("_same"))
-        .select("_key", "start", "_mine", runs.alias("_runs"))
-        .select("_key", "start", F.explode_outer(F.filter("_runs", lambda run: words_of(run) >= MIN_WORDS)).alias("run"))
-        .where("run is not null")
-        .select("_key", (F.col("start") + F.col("run.start")).alias("low"), (F.col("start") + F.col("run.end")).alias("high"))
-        .distinct()
+        found.join(first, "passage")
+        .where("_key <> _from or low <> _there")
+        .select("_key", "low", "high")
+        .withColumn("_done", F.coalesce(F.max("high").over(before), F.lit(-1)))
+        .where("high > _done")
         .groupBy("_key")
-        .agg(F.collect_list(F.sequence("low", "high")).alias("_runs"))
-        .select("_key", F.array_sort(F.array_distinct(F.flatten("_runs"))).alias("removed"))
+        .agg(F.collect_list(F.sequence(F.greatest("low", F.col("_done") + 1), "high")).alias("_runs"))
+        .select("_key", F.array_sort(F.flatten("_runs")).alias("removed"))
     )
 
 

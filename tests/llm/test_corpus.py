@@ -221,6 +221,35 @@ def test_repeated_lines(spark, docs, nothing):
     assert cleaned[3] is None and cleaned[4] == "" and line_dedup.without_repeats(nothing).count() == 0
 
 
+def _left_by_plain_reading(texts: dict[int, str]) -> dict[int, str]:
+    """Every run of whole lines with 50 words or more that was seen before, deleted."""
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
+        lines, gone = re.split(r"(?<=\n)|(?<=[.!?] )", text), set()
+        for low in range(len(lines)):
+            for high in range(low, min(low + 50, len(lines))):
+                run = tuple(x.strip() for x in lines[low: high + 1])
+                if sum(x.count(" ") + 1 for x in run) >= 50:
+                    if run in seen:
+                        gone.update(range(low, high + 1))
+                    seen.add(run)
+        left[i] = "".join(x for at, x in enumerate(lines) if at not in gone)
+    return left
+
+
+def test_copies_of_a_passage_quoted_in_part_before(spark):
+    """Short quotes come first, so that most lines of the later full copies have their first occurrence there."""
+    texts = {}
+    for group in range(30):
+        lines = [_prose(1000 * group + i, 10).capitalize() + ". " for i in range(6)]
+        quotes = [lines[0:3], lines[2:5], lines[3:6], lines, lines]
+        texts |= {10 * group + i: f"Start {group} {i}. " + "".join(quote) + f"End {group} {i}." for i, quote in enumerate(quotes)}
+    found = line_dedup.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in found.collect()}
+    assert got == _left_by_plain_reading(texts)
+    assert all(got[10 * group + 4] == f"Start {group} 4. End {group} 4." for group in range(30))
+
+
 def test_word_hashes_match_a_pattern():
     from farelens.llm import words
 
