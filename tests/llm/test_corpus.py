@@ -250,6 +250,16 @@ def test_copies_of_a_passage_quoted_in_part_before(spark):
     assert all(got[10 * group + 4] == f"Start {group} 4. End {group} 4." for group in range(30))
 
 
+def test_one_short_line_repeated_hundreds_of_times(spark):
+    rng = random.Random(8)
+    mixed = "".join(rng.choice(["Yes. ", "No. ", "Well, maybe so. "]) for _ in range(400))
+    texts = {1: "Start. " + "Again. " * 400, 2: "Again. " * 400, 3: mixed, 4: "Other. " + mixed, 5: "Again. " * 40}
+    found = line_dedup.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in found.collect()}
+    assert got == _left_by_plain_reading(texts)
+    assert (got[1], got[2].strip(), got[4], got[5]) == ("Start. Again. ", "", "Other. ", texts[5])
+
+
 def test_word_hashes_match_a_pattern():
     from farelens.llm import words
 
