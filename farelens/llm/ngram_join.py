@@ -12,6 +12,10 @@ bucket that is in another class, so each similar pair that shares a band ends
 up in one class, while a large group of similar texts is not compared pair by
 pair. Only texts that share bands without being similar enough are.
 
+The links of a text are counted within its class, where all sets are compared
+with each other. Blocks of a class meet in separate tasks, and each returns one
+number per set instead of pairs.
+
 Texts of fewer than five words have one n-gram, the whole text. Texts without
 words are alike only if they are equal; a null text counts as an empty one.
 Repeated rows share a class. An empty table gives an empty result.
@@ -37,6 +41,11 @@ THRESHOLD = 0.8
 RECALL = 0.998
 BAND_ROWS = 6
 SMALL_BUCKET = 100
+# A class is compared in blocks of about so many sets, or so many n-grams if those are fewer sets.
+BLOCK_SETS = 256
+BLOCK_GRAMS = 1 << 20
+# N-grams looked at together when sets are compared.
+GRAMS_AT_ONCE = 1 << 12
 # Bits of an n-gram's hash that are kept within its document's set.
 GRAM_BITS = 44
 
@@ -94,11 +103,12 @@ def _signer(bands: int) -> Callable:
                     [
                         batch.column("doc_id").slice(first, last - first),
                         batch.column("_key").slice(first, last - first),
+                        batch.column("_text").slice(first, last - first),
                         pa.array(set_hashes(batch.column("text"), first, grams, starts)),
                         pa.array(sizes.astype(np.int32)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
                     ],
-                    ["doc_id", "_key", "set", "n", "bands"],
+                    ["doc_id", "_key", "_text", "set", "n", "bands"],
                 )
 
     return sign
@@ -187,7 +197,7 @@ def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> tuple[DataFrame, DataFrame]:
-    """Verified links (``u``, ``v``) between different n-gram sets, and the classes (``node``, ``root``) they form."""
+    """The classes (``node``, ``root``) of similar n-gram sets, and the sets (``set``, ``grams``) that share buckets."""
     sets = written(digest.select("set", "n", "bands", "_key").dropDuplicates(["set"]), "gram-sets")
     buckets = written(shared_buckets(sets, bands), "buckets")
     wanted = buckets.select("set").distinct().join(sets, "set").select(F.col("set").bitwiseXOR(F.col("_key")).alias("one"))
@@ -198,35 +208,85 @@ def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> tuple[DataFr
     links = written(verified(written(first_pairs(buckets), "gram-pairs"), grams), "similar")
     roots = components(links)
     more = written(verified(written(remaining_pairs(buckets, roots), "gram-pairs"), grams), "similar")
-    return links.unionByName(more), components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more))
+    return components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more)), grams
+
+
+def shared_grams(grams: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of n-grams that each set of ``left`` shares with each of ``right``; set i is ``grams[bounds[i]: bounds[i + 1]]``."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.argsort(grams, kind="stable")
+    new = np.append(True, np.diff(grams[order]) != 0)
+    number = np.cumsum(new) - 1
+    often = np.bincount(number)[number] > 1
+    owner, number = owner[order][often], np.cumsum(new[often]) - 1
+    both = np.zeros((len(left), len(right)))
+    for first in range(0, number[-1] + 1 if len(number) else 0, GRAMS_AT_ONCE):
+        low, high = np.searchsorted(number, (first, first + GRAMS_AT_ONCE))
+        has = np.zeros((len(bounds) - 1, GRAMS_AT_ONCE), np.float32)
+        has[owner[low:high], number[low:high] - first] = 1
+        both += has[left] @ has[right].T
+    return both
+
+
+def _count_alike(table: pa.Table) -> pa.Table:
+    """For each set of two blocks, or of one that meets itself, the number of similar texts in the other."""
+    column = lambda name: table.column(name).to_numpy()
+    lists = table.column("grams").combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    bounds = lists.offsets.to_numpy()
+    grams, bounds = lists.flatten().to_numpy(), bounds - bounds[0]
+    sets, texts, block, sizes = column("set"), column("n_texts"), column("block"), np.diff(bounds)
+    left, right = np.flatnonzero(block == column("low")[0]), np.flatnonzero(block == column("high")[0])
+    if not len(left) or not len(right):
+        return pa.table({"set": pa.array([], pa.int64()), "found": pa.array([], pa.int64())})
+    both = shared_grams(grams, bounds, left, right)
+    alike = both >= THRESHOLD * (sizes[left][:, None] + sizes[right] - both)
+    if column("low")[0] == column("high")[0]:
+        np.fill_diagonal(alike, False)
+        return pa.table({"set": sets[left], "found": alike @ texts[right]})
+    return pa.table(
+        {"set": np.append(sets[left], sets[right]), "found": np.append(alike @ texts[right], texts[left] @ alike)}
+    )
+
 
+def link_counts(digest: DataFrame, classes: DataFrame, grams: DataFrame) -> DataFrame:
+    """(``set``, ``n_links``): for each n-gram set, how many other texts are similar to a text that has it."""
+    texts = written(digest.select("set", "_text").distinct().groupBy("set").agg(F.count("*").alias("n_texts")), "set-texts")
+    nodes = classes.select(F.col("node").alias("set"), "root").unionByName(classes.select(F.col("root").alias("set"), "root").distinct())
+    members = written(nodes.join(texts, "set").join(grams.dropDuplicates(["set"]), "set"), "class-sets")
+    blocks = members.groupBy("root").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_GRAMS)).cast("int").alias("blocks")
+    )
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    met = (
+        members.join(blocks, "root")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set", "n_texts", "grams")
+    )
+    found = met.groupBy("root", "low", "high").applyInArrow(_count_alike, "set long, found long")
+    partners = found.groupBy("set").agg(F.sum("found").alias("found"))
+    return texts.join(partners, "set", "left").select("set", (F.col("n_texts") - 1 + F.coalesce("found", F.lit(0))).alias("n_links"))
 
-def classed(docs: DataFrame) -> DataFrame:
-    """doc_id, ``_key``, class_id and n_links for each row of (``_key``, ``doc_id``, ``text``).
 
-    ``class_id`` names the group of texts tied by verified links. ``n_links``
-    counts the different texts that this one was compared with and found
-    similar to: all similar ones unless the group is larger than SMALL_BUCKET.
+def classed(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """doc_id, ``_key``, ``set`` and class_id for each row of (``_key``, ``doc_id``, ``text``), and what ``link_counts`` takes.
+
+    ``class_id`` names the group of texts tied by verified links.
     """
     bands = n_bands(THRESHOLD, RECALL, BAND_ROWS)
     kind = docs.schema["doc_id"].dataType.simpleString()
     digest = written(
         map_batches(
-            docs.select("_key", "doc_id", "text"),
+            docs.select("_key", "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text")),
             _signer(bands),
-            f"doc_id {kind}, _key long, set long, n int, bands array<long>",
+            f"doc_id {kind}, _key long, _text long, set long, n int, bands array<long>",
         ),
         "signatures",
     )
-    links, classes = similar_sets(docs, digest, bands)
-    linked = links.select(F.explode(F.array("u", "v")).alias("set")).groupBy("set").agg(F.count("*").alias("n_links"))
-    roots = linked.join(classes.withColumnRenamed("node", "set"), "set", "left")
-    return digest.select("doc_id", "_key", "set").join(written(roots, "classes"), "set", "left").select(
-        "doc_id",
-        "_key",
-        F.coalesce("root", "set").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-    )
+    classes, grams = similar_sets(docs, digest, bands)
+    rows = digest.select("doc_id", "_key", "set").join(classes.withColumnRenamed("node", "set"), "set", "left")
+    return rows.select("doc_id", "_key", "set", F.coalesce("root", "set").alias("class_id")), digest, classes, grams
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -234,8 +294,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, class_id and n_links of every document."""
-    return classed(_keyed(docs)).select("doc_id", "class_id", "n_links")
+    """doc_id, class_id and n_links of every document.
+
+    ``n_links`` counts the other different texts of the class that are similar
+    to this one. Texts that differ, but have equal n-gram sets, are similar.
+    """
+    rows, *found = classed(_keyed(docs))
+    return rows.join(written(link_counts(*found), "link-counts"), "set").select("doc_id", "class_id", "n_links")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
@@ -246,5 +311,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     keyed = _keyed(docs)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key"))
-    kept = classed(keyed).groupBy("class_id").agg(first.alias("first")).select("first._key")
+    kept = classed(keyed)[0].groupBy("class_id").agg(first.alias("first")).select("first._key")
     return keyed.join(written(kept, "kept"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

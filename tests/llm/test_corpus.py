@@ -124,6 +124,22 @@ def test_classes_match_brute_force_in_large_buckets(spark, monkeypatch):
     assert len({(found[i], expected[i]) for i in range(80)}) == len(set(found.values())) == len(set(expected))
 
 
+def test_links_match_brute_force_in_large_buckets(spark, monkeypatch):
+    """Drifting texts, some of them also in capitals or twice; copies of a text are one text."""
+    monkeypatch.setattr(ngram_join, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 16, raising=False)
+    words, rng, texts = _prose(7, 400).split(), random.Random(7), ["", None, "!!!", "two words", "Two words."]
+    for i in range(60):
+        words[rng.randrange(400)] = f"edit{i}"
+        texts += [" ".join(words)] * (1 + (i % 9 == 0)) + [" ".join(words).upper()] * (i % 7 == 0)
+    cut = lambda t: re.findall(r"\w+", t.lower())
+    grams = {t: {tuple(cut(t)[i: i + 5]) for i in range(max(len(cut(t)) - 4, min(len(cut(t)), 1)))} for t in texts if t}
+    expected = {t: sum(u != t and len(g & h) >= 0.8 * len(g | h) > 0 for u, h in grams.items()) for t, g in grams.items()}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in ngram_join.similar_documents(rows).collect()}
+    assert found == {i: expected.get(t, 0) for i, t in enumerate(texts)}
+
+
 def test_passages(spark, docs, nothing):
     long_item, copied = " ".join(_prose(3, 60).split()[20:35]), _prose(9, 40)
     items = [("a", long_item.upper()), ("b", "Two, words!"), ("c", copied), ("d", None), ("d", "..."), (None, "absent phrase")]
