@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import words
@@ -26,7 +26,7 @@ from farelens.llm.tables import map_batches
 HIDDEN = 8
 SPAN = 64
 BLOCK = 1 << 18
-# Documents per language that the network is trained on, chosen by a hash of their text.
+# Different texts per language that the network is trained on at most, those with the smallest hashes.
 TRAINING_ROWS = 400
 STEPS = 300
 BATCH = 256
@@ -175,14 +175,11 @@ def has_letter() -> Column:
 
 def learn(docs: DataFrame) -> tuple[list[str], ByteTagger | None]:
     """Languages and a trained network from rows of (``text``, ``lang``)."""
-    usable = docs.where(F.col("lang").isNotNull() & has_letter())
-    sizes = {r["lang"]: r["n"] for r in docs.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return [], None
-    # A share of the hash range that gives about TRAINING_ROWS documents of each language.
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TRAINING_ROWS / n))])
-    drawn = F.pmod(F.xxhash64("text", F.lit(9)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    sample = usable.where(drawn).select("lang", "text").limit(2 * TRAINING_ROWS * len(sizes)).toArrow()
+    usable = docs.where(F.col("lang").isNotNull() & has_letter()).withColumn("_hash", F.xxhash64("text", F.lit(9)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
+    drawn = usable.select("lang", "_hash").distinct().withColumn("_rank", rank).where(F.col("_rank") <= TRAINING_ROWS)
+    chosen = usable.join(F.broadcast(drawn.select("lang", "_hash")), ["lang", "_hash"], "left_semi")
+    sample = chosen.dropDuplicates(["lang", "_hash"]).toArrow().sort_by([("_hash", "ascending"), ("lang", "ascending")])
     langs = sorted(set(sample["lang"].to_pylist()))
     if not langs:
         return [], None

@@ -200,6 +200,13 @@ def test_languages(spark, docs, nothing):
     assert language.language_table(nothing).count() == 0
 
 
+def test_languages_of_a_few_often_copied_texts_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 10)
+    rows = [(_prose(i, 30), f"l{i}") for i in range(6) for _ in range(100)]
+    langs, _ = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert langs == [f"l{i}" for i in range(6)]
+
+
 def test_tokens_are_attributed_once():
     ends, sections = np.array([2, 5, 9, 10]), np.array([4, 6, 10])
     for rule, expected in (("most", [2, 0, 2]), ("first", [2, 1, 1]), ("last", [1, 1, 2])):
