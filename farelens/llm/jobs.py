@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.llm import (
     decontamination,
+    divergence,
     fingerprints,
     language,
     line_dedup,
@@ -15,6 +16,8 @@ from farelens.llm import (
     ngram_join,
     personal_data,
     sharding,
+    simhash,
+    spelling,
     token_counts,
     toxicity,
 )
@@ -78,3 +81,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of every document without runs of lines that repeat earlier ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeats(docs)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of documents with near fingerprints."""
+    return simhash.simhash_components(read(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words set a source apart."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the far more frequent word that each is a variant of."""
+    return spelling.spelling_variants(read(spark, data_dir, "documents"))
