@@ -1,10 +1,10 @@
 """Audit how far the sources of each language are apart in the words they use.
 
-Copies of a text are collapsed first: each distinct text of a language is read
-once, with the number of its copies. Texts that several sources share are
-counted under their own digest, and the counts are then given to each of these
-sources by its number of copies. So a text copied a million times costs as much
-as a single one, and every document still counts in full.
+Copies of a text are collapsed first: each distinct text of a language is split
+into terms once, with the number of copies that each source has. So a text
+copied a million times costs as much as a single one, and every document still
+counts in full. Only texts that occur more than once are brought together; a
+filter of their hashes tells the others, which are counted where they lie.
 
 A term is a run of letters (ASCII letters, in lower case, and all characters
 beyond ASCII). Each language keeps the terms that occur in at least MIN_DOCS of
@@ -26,13 +26,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.tables import map_batches, written
+from farelens.llm.tables import bit_filter, in_filter, map_batches, written
 
 MIN_DOCS = 30
 SMOOTHING = 5
@@ -41,15 +42,17 @@ TOP_TERMS = 50
 TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
 # Counts kept in a task before they are handed on.
 HELD_COUNTS = 500_000
+# Largest size of the filter. It is full with many more texts than that; then all texts are brought together.
+FILTER_BITS = 1 << 24
 
-_COUNTED = pa.schema([("lang", pa.string()), ("owner", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("n_docs", pa.int64())])
+_COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("n_docs", pa.int64())])
 
 
 def _handed_on(found: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    for (lang, owner), (counts, documents) in found.items():
+    for (lang, source), (counts, documents) in found.items():
         columns = [
             pa.array([lang] * len(counts), pa.string()),
-            pa.array([owner] * len(counts), pa.string()),
+            pa.array([source] * len(counts), pa.string()),
             pa.array(counts.keys(), pa.binary()).cast(pa.string()),
             pa.array(counts.values(), pa.int64()),
             pa.array([documents[term] for term in counts], pa.int64()),
@@ -57,53 +60,60 @@ def _handed_on(found: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays(columns, schema=_COUNTED)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term, summed over the texts of one owner."""
-    found, held = {}, 0
-    for batch in batches:
-        texts = batch.column("text").cast(pa.binary())
-        for lang, owner, copies, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "owner", "copies")), texts, strict=True):
-            counts, documents = found.setdefault((lang, owner), (Counter(), Counter()))
-            before = len(counts)
-            for term, n in Counter(TERM.findall(text.as_py().lower())).items():
-                counts[term] += n * copies
-                documents[term] += copies
-            held += len(counts) - before
-            if held > HELD_COUNTS:
-                yield from _handed_on(found)
-                found, held = {}, 0
-    yield from _handed_on(found)
+def _counter(repeated: np.ndarray | None = None) -> Callable:
+    """Occurrences and documents of each term and source, without the texts in the filter ``repeated``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = {}, 0
+        for batch in batches:
+            if repeated is not None:
+                batch = batch.filter(pa.array(~in_filter(repeated, batch.column("key").to_numpy())))
+            texts = batch.column("text").cast(pa.binary())
+            for lang, owners, text in zip(batch.column("lang").to_pylist(), batch.column("owners").to_pylist(), texts, strict=True):
+                terms = TERM.findall(text.as_py().lower())
+                once = Counter(terms)
+                for owner in owners:
+                    counts, documents = found.setdefault((lang, owner["source"]), (Counter(), Counter()))
+                    held -= len(counts)
+                    if owner["copies"] == 1:
+                        counts.update(terms)
+                        documents.update(once.keys())
+                    else:
+                        counts.update({term: n * owner["copies"] for term, n in once.items()})
+                        documents.update(dict.fromkeys(once, owner["copies"]))
+                    held += len(counts)
+                if held > HELD_COUNTS:
+                    yield from _handed_on(found)
+                    found, held = {}, 0
+        yield from _handed_on(found)
+
+    return count
+
+
+def _picker(repeated: np.ndarray) -> Callable:
+    """The rows whose texts are in the filter."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(repeated, batch.column("key").to_numpy()))).select(["lang", "source", "text"])
+
+    return pick
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``n`` occurrences and ``n_docs`` documents per (``lang``, ``source``, ``term``)."""
-    source = F.xxhash64("source")
-    texts = docs.groupBy("lang", "text").agg(F.count("*").alias("copies"), F.min(source).alias("low"), F.max(source).alias("high"))
-    one_source = F.col("low") == F.col("high")
-    counted = map_batches(
-        texts.select(
-            "lang",
-            F.when(one_source, F.hex("low")).otherwise(F.md5("text")).alias("owner"),
-            F.when(one_source, F.col("copies")).otherwise(1).alias("copies"),
-            "text",
-        ),
-        _count_terms,
-        "lang string, owner string, term string, n long, n_docs long",
-    )
-    by_owner = counted.groupBy("lang", "owner", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-    # Who owns what: each source its own texts, and sources that share a text as many copies of it as they have.
-    own = docs.select("lang", F.hex(source).alias("owner"), "source", F.lit(1).cast("long").alias("copies")).distinct()
-    shared = (
-        docs.groupBy("lang", F.md5("text").alias("owner"), "source").agg(F.count("*").alias("copies"))
-        .groupBy("lang", "owner").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
-        .where(F.size("sources") > 1)
-        .select("lang", "owner", F.inline("sources"))
-    )
-    return (
-        by_owner.join(own.unionByName(shared), ["lang", "owner"])
-        .groupBy("lang", "source", "term")
-        .agg(F.sum(F.col("n") * F.col("copies")).alias("n"), F.sum(F.col("n_docs") * F.col("copies")).alias("n_docs"))
+    keyed = docs.withColumn("key", F.xxhash64("lang", "text"))
+    again = written(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-texts")
+    repeated = bit_filter(again, "key", min(FILTER_BITS, 1 << (32 * again.count() + 1024).bit_length()))
+    copied = map_batches(keyed.select("lang", "source", "text", "key"), _picker(repeated), "lang string, source string, text string")
+    collapsed = (
+        copied.groupBy("lang", "text", "source").agg(F.count("*").alias("copies"))
+        .groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("owners"))
     )
+    schema = "lang string, source string, term string, n long, n_docs long"
+    alone = keyed.select("lang", F.array(F.struct("source", F.lit(1).alias("copies"))).alias("owners"), "text", "key")
+    counts = map_batches(alone, _counter(repeated), schema).unionByName(map_batches(collapsed, _counter(), schema))
+    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:

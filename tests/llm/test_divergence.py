@@ -39,6 +39,7 @@ def test_matches_a_plain_reading(spark, monkeypatch):
     monkeypatch.setattr(divergence, "MIN_DOCS", 4)
     monkeypatch.setattr(divergence, "TOP_TERMS", 6)
     monkeypatch.setattr(divergence, "HELD_COUNTS", 20)
+    monkeypatch.setattr(divergence, "FILTER_BITS", 1 << 11)
     rng = random.Random(1)
     words = [f"w{'abcdefghij'[i % 10]}{'éßñz'[i // 10]}" for i in range(40)]
     text = lambda k: " ".join(rng.choice(words[: 10 * k]) for _ in range(rng.randrange(30))) + " 12_Z!"
