@@ -244,21 +244,15 @@ def usd_convert(requests: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def winning_offers(requests: DataFrame, rates: DataFrame) -> DataFrame:
-    """The ``ok`` capped offers of each request's winner, converted to USD."""
+def winning_offers(requests: DataFrame, rates: DataFrame, fields: list[str] = FLIGHT_FIELDS) -> DataFrame:
+    """The ``ok`` capped offers of each request's winner with their ``fields``, converted to USD."""
     # A request without a winner explodes to no rows; filtering on ``winner``
     # instead would let Catalyst evaluate the offer arrays twice.
     decided = with_winner(requests)
     offers = decided.select(*REQUEST_KEYS, F.explode(_ok_offers(F.col("winner.offers"))).alias("o")).select(
         *REQUEST_KEYS,
         F.col("o.pos").cast("int").alias("pos"),
-        "o.name",
-        "o.price",
-        "o.departure",
-        "o.arrival",
-        "o.duration",
-        "o.stops",
-        "o.is_best",
+        *[f"o.{field}" for field in fields],
         "o.src_currency",
         "o.amount",
     )

@@ -1,9 +1,9 @@
 """The search plan of each collection run and the searches that never landed.
 
 A run searches every current catalog route at every horizon. The plan is
-built without a cross join: each catalog row is expanded over the span of
-run dates with ``sequence`` and the days that are real run dates are kept by
-an equi-join, so the work is proportional to the plan itself.
+built without a cross join: each catalog row is expanded over the list of run
+dates, so the work is proportional to the plan itself, however far apart the
+dates lie.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def search_plan(routes: DataFrame, run_dates: DataFrame, horizons: tuple[int, ..
 
     ``request_seq`` numbers a run route-major: routes by ``route_order``
     (0, 1, ...), then horizons in the given order. The numbering window has
-    no partition; its input is the catalog, a bounded dimension.
+    no partition; its input is the catalog, a bounded dimension. The run dates
+    are put in one list, which has an entry per day at most.
     """
     catalog = current_routes(routes).select(
         "origin",
@@ -30,11 +31,8 @@ def search_plan(routes: DataFrame, run_dates: DataFrame, horizons: tuple[int, ..
         "label",
         (F.row_number().over(Window.orderBy("route_order")) - 1).alias("route_number"),
     )
-    dates = run_dates.select("run_date").distinct()
-    first = dates.select(F.min("run_date")).scalar()
-    last = dates.select(F.max("run_date")).scalar()
-    spread = catalog.select("*", F.explode(F.sequence(first, last)).alias("run_date"))
-    planned = spread.join(dates, "run_date")
+    days = run_dates.select("run_date").distinct().select(F.collect_list("run_date")).scalar()
+    planned = catalog.select("*", F.explode(days).alias("run_date"))
     steps = F.posexplode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_index", "days_ahead")
     return planned.select("*", steps).select(
         "run_date",

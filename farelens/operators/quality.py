@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.operators.enrich import fetch_date
+from farelens.functions.audit_copy import is_object, number_field, parsed_copy, text_field
 from farelens.functions.prices import MISSING, OK, UNPARSEABLE
+from farelens.operators.enrich import fetch_date
 from farelens.operators.ingest import capped_offers, with_winner
 from farelens.sources.catalog import current_routes
 from farelens.sources.landed import converted_tickers
@@ -132,15 +133,20 @@ def duplicate_collections(fares: DataFrame) -> DataFrame:
     return groups.where(F.col("n_collections") > 1)
 
 
+def payload_hashes(fares: DataFrame) -> list[Column]:
+    """``h1`` and ``h2``: two independent hashes of every column but ``id``, NULLs counting as equal."""
+    payload = [c for c in fares.columns if c != "id"]
+    present = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in payload])
+    return [F.xxhash64(F.lit(seed), present, *payload).alias(f"h{seed}") for seed in (1, 2)]
+
+
 def repeated_saves(fares: DataFrame) -> DataFrame:
     """Groups of fare rows identical in every column but ``id`` (NULLs equal).
 
     Rows are compared by two independent 64-bit hashes of all their columns,
     so the long JSON copies are never shuffled.
     """
-    payload = [c for c in fares.columns if c != "id"]
-    present = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in payload])
-    hashes = [F.xxhash64(F.lit(seed), present, *payload).alias(f"h{seed}") for seed in (1, 2)]
+    hashes = payload_hashes(fares)
     keys = ["fetched_at", "origin", "destination", "days_ahead"]
     groups = fares.select("id", *keys, *hashes).groupBy(*keys, "h1", "h2").agg(F.min("id").alias("min_id"), F.count("*").alias("n_copies"))
     return groups.where(F.col("n_copies") > 1).select(
@@ -190,50 +196,32 @@ def route_catalog_issues(routes: DataFrame) -> DataFrame:
     return flagged.select("route_order", "issue", "origin", "destination")
 
 
-# A bare NaN outside of text, with everything before it since the last one. Texts are skipped whole.
-_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]|\\.)*+"|N(?!aN))*+)NaN'
-# One closing field after the copy: anything left over behind the copy's own end makes the whole unreadable.
-_AUDIT = "doc struct<price_usd: variant, name: variant>, whole boolean"
-_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-_NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
-
+def copy_issues(fares: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` of each fare and ``issues``: what is wrong with its JSON audit copy.
 
-def _variant_type(value: Column) -> Column:
-    return F.call_function("schema_of_variant", value)
-
-
-def raw_offer_audit(fares: DataFrame) -> DataFrame:
-    """(id, issue) for fares whose JSON audit copy is missing, broken or disagrees.
-
-    Each copy is parsed once into a variant; the typed fields are read from
-    it in a second projection and the issues in a third, so the parse is
-    never repeated. No filter is placed on the issues (an empty list simply
-    explodes to no rows), because pushing one down would copy the whole
-    parse into the filter.
+    Each copy is parsed once; the typed fields are read from it in a second
+    projection and the issues in a third, so the parse is never repeated. Place
+    no filter on the issues: pushing it down would copy the whole parse into it.
     """
-    text = F.concat(F.lit('{"doc":'), F.regexp_replace("raw_offer", _BARE_NAN, "$1null"), F.lit(',"whole":true}'))
-    parsed = fares.select(
-        "id", "price_total", "airline", "raw_offer", F.from_json(text, _AUDIT, _STRICT_JSON).alias("copy")
-    )
-    price_type, name_type = _variant_type(F.col("copy.doc.price_usd")), _variant_type(F.col("copy.doc.name"))
-    numeric = F.coalesce(F.exists(F.array(*[price_type.startswith(t) for t in _NUMERIC_VARIANTS]), lambda b: b), F.lit(False))
-    value = lambda field, kind: F.call_function("try_variant_get", F.col(f"copy.doc.{field}"), F.lit("$"), F.lit(kind))
+    parsed = fares.select(*keep, *[F.col(c).alias(f"_{c}") for c in ("price_total", "airline", "raw_offer")],
+                          parsed_copy(F.col("raw_offer"), "price_usd", "name").alias("_copy"))
+    copy = F.col("_copy")
     typed = parsed.select(
-        "id",
-        "price_total",
-        "airline",
-        F.col("raw_offer").isNull().alias("is_missing"),
-        (F.col("copy.doc").isNotNull() & F.coalesce("copy.whole", F.lit(False))).alias("is_object"),
-        F.when(numeric, value("price_usd", "double")).alias("price"),
-        F.when(name_type == "STRING", value("name", "string")).alias("name"),
+        *keep,
+        "_price_total",
+        "_airline",
+        F.col("_raw_offer").isNull().alias("_missing"),
+        is_object(copy).alias("_object"),
+        number_field(copy, "price_usd").alias("_price"),
+        text_field(copy, "name").alias("_name"),
     )
-    price, total = F.col("price"), F.col("price_total")
+    price, total = F.col("_price"), F.col("_price_total")
     finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
     price_mismatch = F.when(finite, total.isNull() | (price != total)).otherwise(total.isNotNull())
-    name_mismatch = F.coalesce(F.col("name") != F.coalesce(F.col("airline"), F.lit("")), F.lit(True))
+    name_mismatch = F.coalesce(F.col("_name") != F.coalesce(F.col("_airline"), F.lit("")), F.lit(True))
     issues = (
-        F.when(F.col("is_missing"), F.array(F.lit("missing")))
-        .when(~F.col("is_object"), F.array(F.lit("invalid")))
+        F.when(F.col("_missing"), F.array(F.lit("missing")))
+        .when(~F.col("_object"), F.array(F.lit("invalid")))
         .otherwise(
             F.filter(
                 F.array(
@@ -244,7 +232,12 @@ def raw_offer_audit(fares: DataFrame) -> DataFrame:
             )
         )
     )
-    return typed.select("id", F.explode(issues).alias("issue"))
+    return typed.select(*keep, issues.alias("issues"))
+
+
+def raw_offer_audit(fares: DataFrame) -> DataFrame:
+    """(id, issue) for fares whose JSON audit copy is missing, broken or disagrees."""
+    return copy_issues(fares, "id").select("id", F.explode("issues").alias("issue"))
 
 
 def offer_quality_daily(requests: DataFrame) -> DataFrame:

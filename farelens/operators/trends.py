@@ -153,29 +153,25 @@ def cheapest_offers(fares: DataFrame, k: int = 3) -> DataFrame:
 def record_low_fares(fares: DataFrame) -> DataFrame:
     """Days on which a route's fare at a horizon fell below all earlier days', with the offer to book.
 
-    Each day is reduced to its cheapest offer before days are compared. The
-    first day of a series has nothing to beat.
+    Days are compared by their lowest prices alone. Only the offers of record
+    days are looked at again, to name the first one at that price. The first
+    day of a series has nothing to beat.
     """
-    offer = F.struct("price_total", "id", "airline", "departure_date")
-    days = (
-        fares.where("price_total is not null")
-        .groupBy(*ROUTE_HORIZON, fetch_date().alias("fetch_date"))
-        .agg(F.min(offer).alias("best"))
-    )
+    keys = [*ROUTE_HORIZON, "fetch_date"]
+    priced = fares.where("price_total is not null").withColumn("fetch_date", fetch_date())
     earlier = Window.partitionBy(*ROUTE_HORIZON).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+    records = (
+        priced.groupBy(*keys).agg(F.min("price_total").alias("min_fare"))
+        .withColumn("prev_low", F.min("min_fare").over(earlier))
+        .where("min_fare < prev_low")
+    )
+    offers = priced.select(*keys, F.col("price_total").alias("min_fare"), "id", "airline", "departure_date")
+    first = F.min(F.struct("id", "airline", "departure_date")).alias("best")
     return (
-        days.withColumn("prev_low", F.min("best.price_total").over(earlier))
-        .where("best.price_total < prev_low")
-        .select(
-            *ROUTE_HORIZON,
-            "fetch_date",
-            F.col("best.price_total").alias("min_fare"),
-            "prev_low",
-            (F.col("prev_low") - F.col("best.price_total")).alias("drop"),
-            "best.id",
-            "best.airline",
-            "best.departure_date",
-        )
+        records.join(offers, [*keys, "min_fare"])
+        .groupBy(*keys, "min_fare", "prev_low")
+        .agg(first)
+        .select(*keys, "min_fare", "prev_low", (F.col("prev_low") - F.col("min_fare")).alias("drop"), "best.id", "best.airline", "best.departure_date")
     )
 
 

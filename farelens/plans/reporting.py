@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.operators import competition, dashboard, enrich, reports, revenue, sketches, trends
+from farelens.operators import competition, dashboard, enrich, forecast, reports, revenue, sketches, trends
 from farelens.sources.catalog import current_routes
 from farelens.sources.tables import read_table
-from farelens.sources.workspace import shared_root
+from farelens.sources.workspace import fresh_folder, shared_root
+
+
+log = logging.getLogger("farelens.reporting")
 
 
 def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,3 +316,13 @@ def record_low_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def nonstop_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean nonstop against mean connecting fare per route and horizon."""
     return trends.nonstop_premium(read_table(spark, data_dir, "fares"))
+
+
+def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trips will cost a week before departure; the errors so far are logged."""
+    folder = fresh_folder(spark, "forecast")
+    found = forecast.fare_forecast(_fares(spark, data_dir))
+    found.write.parquet(folder)
+    stored = spark.read.schema(found.schema).parquet(folder)
+    log.info("fare forecast: %s", forecast.forecast_errors(stored).first().asDict())
+    return stored

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.operators.cleanup import KEPT, fare_verdicts
+from farelens.operators.repricing import repriced_fares
 from farelens.sources.store import FareStore
 from farelens.sources.tables import read_table
 from farelens.sources.workspace import fresh_folder
@@ -37,3 +39,26 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     fares = store.read_fares(spark).groupBy().count().select(F.lit("fares").alias("table"), F.col("count").alias("n_rows"))
     log = store.read_fetch_log(spark).groupBy().count().select(F.lit("fetch_log").alias("table"), F.col("count").alias("n_rows"))
     return fares.unionByName(log)
+
+
+def fares_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all fares at the rates known when they were fetched; return old and new prices."""
+    restated = repriced_fares(read_table(spark, data_dir, "fares"), read_table(spark, data_dir, "fx_quotes"))
+    folder = fresh_folder(spark, "fares-restated")
+    restated.write.parquet(folder)
+    return spark.read.schema(restated.schema).parquet(folder).select(
+        "id", "price_raw", "src_currency", "rate", "old_price", F.col("price_total").alias("new_price")
+    )
+
+
+def fares_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trusted fares as one table and the others, with reasons, as another; return the verdicts.
+
+    Both tables are parts of one folder, ``trusted=true`` and ``trusted=false``.
+    One write fills them, so after a failure either both are there or none.
+    """
+    fares = read_table(spark, data_dir, "fares")
+    folder = fresh_folder(spark, "fares-cleaned")
+    sorted_out = fares.join(fare_verdicts(fares), "id").withColumn("trusted", F.col("verdict") == KEPT)
+    sorted_out.write.partitionBy("trusted").parquet(folder)
+    return spark.read.schema(sorted_out.schema).parquet(folder).select("id", "verdict")
