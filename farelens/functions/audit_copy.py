@@ -15,25 +15,30 @@ _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 _NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
+def _without_nan(raw_offer: Column) -> Column:
+    return F.regexp_replace(raw_offer, _BARE_NAN, "$1null")
+
+
 def parsed_copy(raw_offer: Column, *fields: str) -> Column:
-    """The copy's ``fields`` as variants in ``doc``; ``whole`` and ``single`` are true if the text is one value and nothing else.
+    """The copy's ``fields`` as variants in ``doc``, and ``whole``, which is missing if something is left over behind the text's own end.
 
-    The text is read as the first field of a larger object, whose last field is
-    missing if anything is left over behind the text's own end. A text that goes
-    on with fields of its own would still pass. So where an object ends before a
-    comma, the text must also be readable as the only entry of a list.
+    Put the result in a column of its own before fields are read from it, so
+    that the text is parsed once.
     """
-    text = F.regexp_replace(raw_offer, _BARE_NAN, "$1null")
     schema = f"doc struct<{', '.join(f'{f}: variant' for f in fields)}>, whole boolean"
-    wrapped = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit(',"whole":true}')), schema, _STRICT_JSON)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _STRICT_JSON)
-    single = F.when(raw_offer.rlike(r"\}\s*,"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(True)
-    return F.struct(wrapped["doc"].alias("doc"), wrapped["whole"].alias("whole"), single.alias("single"))
+    return F.from_json(F.concat(F.lit('{"doc":'), _without_nan(raw_offer), F.lit(',"whole":true}')), schema, _STRICT_JSON)
 
 
-def is_object(copy: Column) -> Column:
-    """Whether the text was one JSON object."""
-    return copy["doc"].isNotNull() & F.coalesce(copy["whole"], F.lit(False)) & copy["single"]
+def is_object(copy: Column, raw_offer: Column) -> Column:
+    """Whether the text was one JSON object.
+
+    A text that goes on with fields of its own after the object would fit in the
+    larger object that it is read in. So where an object ends before a comma,
+    the text must also be readable as the only entry of a list.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _without_nan(raw_offer), F.lit("]")), "array<variant>", _STRICT_JSON)
+    single = F.when(raw_offer.rlike(r"\}\s*,"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(True)
+    return copy["doc"].isNotNull() & F.coalesce(copy["whole"], F.lit(False)) & single
 
 
 def _read(copy: Column, field: str, kind: str) -> Column:

@@ -27,13 +27,12 @@ def fare_verdicts(fares: DataFrame) -> DataFrame:
     Copies are compared by two hashes of their columns, and searches by their
     latest fetch, so the long JSON copies are never shuffled.
     """
-    rows = copy_issues(fares.select("*", *payload_hashes(fares)), "id", *SEARCH, "fetched_at", "h1", "h2", "price_total")
-    copies = rows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    fault = (
-        F.when(F.col("id") > F.col("first_id"), F.lit("repeat"))
-        .when(F.col("price_total").isNull(), F.lit("unpriced"))
-        .when(F.array_contains("issues", "price_mismatch"), F.lit("price_mismatch"))
-    )
+    hashed = fares.select("*", *payload_hashes(fares))
+    typed, issues = copy_issues(hashed, "id", *SEARCH, "fetched_at", "h1", "h2")
+    fault = F.when(F.col("_price_total").isNull(), F.lit("unpriced")).when(F.array_contains(issues, "price_mismatch"), F.lit("price_mismatch"))
+    rows = typed.select("id", *SEARCH, "fetched_at", "h1", "h2", fault.alias("fault"))
+    copies = hashed.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    fault = F.when(F.col("id") > F.col("first_id"), F.lit("repeat")).otherwise(F.col("fault"))
     judged = rows.join(copies, ["h1", "h2"], "left").select("id", *SEARCH, "fetched_at", fault.alias("fault"))
     latest = judged.groupBy(*SEARCH).agg(F.max(F.when(F.col("fault").isNull(), F.col("fetched_at"))).alias("latest"))
     verdict = F.coalesce("fault", F.when(F.col("latest") > F.col("fetched_at"), F.lit("superseded")), F.lit(KEPT))

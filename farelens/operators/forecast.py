@@ -60,7 +60,8 @@ def fare_forecast(fares: DataFrame) -> DataFrame:
     """
     latest = fares.select(F.max(F.date_sub("departure_date", F.col("days_ahead")))).first()[0]
     every = trips(fares)
-    since = F.lit((latest or dt.date.min + dt.timedelta(OPEN_DAYS)) - dt.timedelta(OPEN_DAYS))
+    # Without fares, any day will do.
+    since = F.lit((latest or dt.date(2000, 1, 31)) - dt.timedelta(OPEN_DAYS))
     past = every.where(F.col("departure_date") <= since)
     open_trips = with_features(every.where(F.col("departure_date") > since), past)
     known = with_features(past.where("avg_t7 is not null"), past).withColumn("change", _log("avg_t7") - _log("avg_t30"))

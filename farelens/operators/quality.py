@@ -196,12 +196,13 @@ def route_catalog_issues(routes: DataFrame) -> DataFrame:
     return flagged.select("route_order", "issue", "origin", "destination")
 
 
-def copy_issues(fares: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` of each fare and ``issues``: what is wrong with its JSON audit copy.
+def copy_issues(fares: DataFrame, *keep: str) -> tuple[DataFrame, Column]:
+    """Each fare with the columns ``keep``, and the list of what is wrong with its JSON audit copy.
 
     Each copy is parsed once; the typed fields are read from it in a second
-    projection and the issues in a third, so the parse is never repeated. Place
-    no filter on the issues: pushing it down would copy the whole parse into it.
+    projection, and the caller puts the list in a third, so the parse is never
+    repeated. Neither filter on the list nor explode it once it is a column:
+    Spark would push a filter down that copies the whole parse.
     """
     parsed = fares.select(*keep, *[F.col(c).alias(f"_{c}") for c in ("price_total", "airline", "raw_offer")],
                           parsed_copy(F.col("raw_offer"), "price_usd", "name").alias("_copy"))
@@ -211,7 +212,7 @@ def copy_issues(fares: DataFrame, *keep: str) -> DataFrame:
         "_price_total",
         "_airline",
         F.col("_raw_offer").isNull().alias("_missing"),
-        is_object(copy).alias("_object"),
+        is_object(copy, F.col("_raw_offer")).alias("_object"),
         number_field(copy, "price_usd").alias("_price"),
         text_field(copy, "name").alias("_name"),
     )
@@ -232,12 +233,13 @@ def copy_issues(fares: DataFrame, *keep: str) -> DataFrame:
             )
         )
     )
-    return typed.select(*keep, issues.alias("issues"))
+    return typed, issues
 
 
 def raw_offer_audit(fares: DataFrame) -> DataFrame:
     """(id, issue) for fares whose JSON audit copy is missing, broken or disagrees."""
-    return copy_issues(fares, "id").select("id", F.explode("issues").alias("issue"))
+    typed, issues = copy_issues(fares, "id")
+    return typed.select("id", F.explode(issues).alias("issue"))
 
 
 def offer_quality_daily(requests: DataFrame) -> DataFrame:

@@ -56,13 +56,14 @@ def repriced_fares(fares: DataFrame, quotes: DataFrame) -> DataFrame:
     raw = F.col("price_raw")
     read = (
         fares.withColumn("_copy", parsed_copy(F.col("raw_offer"), "price_raw"))
-        .withColumn("price_raw", F.when(is_object(F.col("_copy")), text_field(F.col("_copy"), "price_raw")))
+        .withColumn("price_raw", F.when(is_object(F.col("_copy"), F.col("raw_offer")), text_field(F.col("_copy"), "price_raw")))
         .withColumn("_amount", parsed_amount(raw))
         .withColumn("price_raw", F.when(F.col("_amount").isNotNull(), raw))
         .withColumn("src_currency", source_currency(raw))
         .drop("_copy")
     )
-    moments = read.where(F.col("src_currency").isin(list(FALLBACK_RATES))).select(F.col("src_currency").alias("currency"), F.col("fetched_at").alias("at"))
+    # No filter on the currency here: Spark would push it down and parse every copy once more for it.
+    moments = read.select(F.coalesce("src_currency", F.lit("")).alias("currency"), F.col("fetched_at").alias("at"))
     known = rates_as_of(moments, quotes).select(F.col("currency").alias("src_currency"), F.col("at").alias("fetched_at"), "close")
     fallback = F.create_map(*[x for pair in FALLBACK_RATES.items() for x in map(F.lit, pair)])
     rate = F.coalesce("close", F.try_element_at(fallback, F.col("src_currency")), F.lit(1.0))

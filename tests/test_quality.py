@@ -57,11 +57,15 @@ def test_raw_offer_audit_issues(spark):
         B.fare(9, 10.0, airline=None, raw='{"name": "", "price_usd": 10}'),
         B.fare(10, 10.0, raw='{"name": 5, "price_usd": 10.0}'),
         B.fare(11, None, raw='{"name": "Testair", "price_usd": 3.0}'),
+        B.fare(12, 10.0, raw='{"name": "Testair", "price_usd": 10.0},"b":{}'),
+        B.fare(13, 10.0, raw='{"name": "Testair", "price_usd": 10.0},{}'),
+        B.fare(14, 10.0, raw='{"more": {"a": 1}, "name": "Testair", "price_usd": 10.0}'),
     ]
     got = sorted((r.id, r.issue) for r in quality.raw_offer_audit(B.fares(spark, rows)).collect())
     assert got == [
         (1, "missing"), (2, "invalid"), (3, "invalid"), (5, "price_mismatch"), (6, "price_mismatch"),
         (7, "name_mismatch"), (8, "price_mismatch"), (10, "name_mismatch"), (11, "price_mismatch"),
+        (12, "invalid"), (13, "invalid"),
     ]
 
 
