@@ -175,6 +175,47 @@ def record_low_fares(fares: DataFrame) -> DataFrame:
     )
 
 
+def fare_shift_days(fares: DataFrame, least_days: int = 7, least_f: float = 25.0) -> DataFrame:
+    """The day on which the level of a route's fares at a horizon moved, and whether it is more than daily noise.
+
+    A series of daily means is split where the two parts lie closest to their
+    own means; each has ``least_days`` days or more. ``explained`` is the share
+    of the series' variance that the split accounts for. The shift is real if
+    that is over ``least_f`` times what is left per day. Series that are too
+    short, or flat, are left out. Windows run over one row per day.
+
+    With ``ahead``, the sum of deviations from the series' mean before a day,
+    the split explains ``ahead**2 * n / (k * (n - k))`` for k earlier days. Nearly
+    equal splits count as ties, of which the earliest is taken.
+    """
+    series = Window.partitionBy(*ROUTE_HORIZON)
+    before = series.orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+    k, n, left = F.col("k"), F.col("n_days"), F.col("n_days") - F.col("k")
+    splits = (
+        daily_means(fares).where("avg_fare is not null")
+        .withColumn("n_days", F.count("*").over(series))
+        .withColumn("range", F.max("avg_fare").over(series) - F.min("avg_fare").over(series))
+        .where((n >= 2 * least_days) & (F.col("range") > 0.001))
+        .withColumn("mean", F.avg("avg_fare").over(series))
+        .withColumn("off", F.col("avg_fare") - F.col("mean"))
+        .withColumn("total", F.sum(F.col("off") * F.col("off")).over(series))
+        .withColumn("ahead", F.sum("off").over(before))
+        .withColumn("k", F.count("*").over(before))
+        .where((k >= least_days) & (left >= least_days))
+        .withColumn("explained", F.least(F.lit(1.0), F.col("ahead") * F.col("ahead") * n / (k * left) / F.col("total")))
+    )
+    best = series.orderBy(F.round("explained", 12).desc(), "fetch_date")
+    return splits.withColumn("place", F.row_number().over(best)).where("place = 1").select(
+        *ROUTE_HORIZON,
+        "n_days",
+        F.col("fetch_date").alias("shift_day"),
+        (F.col("mean") + F.col("ahead") / k).alias("avg_before"),
+        (F.col("mean") - F.col("ahead") / left).alias("avg_after"),
+        "explained",
+        (F.col("explained") * (n - 2) > least_f * (1 - F.col("explained"))).alias("shifted"),
+    )
+
+
 def nonstop_premium(fares: DataFrame) -> DataFrame:
     """What flying direct costs: mean nonstop against mean connecting fare per route and horizon, in percent."""
     price = F.col("price_total")

@@ -326,3 +326,8 @@ def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.schema(found.schema).parquet(folder)
     log.info("fare forecast: %s", forecast.forecast_errors(stored).first().asDict())
     return stored
+
+
+def fare_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day on which a route's fare level moved, and whether that is a real shift."""
+    return trends.fare_shift_days(_fares(spark, data_dir))
