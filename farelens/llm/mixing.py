@@ -112,11 +112,7 @@ def copies() -> Column:
     """How often the mix takes a row that has its source's plan beside it."""
     at = F.shiftright("_key", RANGE_SHIFT)
     once_more = (at < F.col("_range")) | ((at == F.col("_range")) & (F.col("_key") <= F.col("_cut")))
-    return F.col("_epochs").cast("int") + F.coalesce(once_more, F.lit(False)).cast("int")
-
-
-def _planned(rows: DataFrame, seed_digest: DataFrame) -> DataFrame:
-    return rows.join(mix_plan(seed_digest), F.col("source").eqNullSafe(F.col("_source")), "left")
+    return F.least(F.lit(MOST_EPOCHS), F.col("_epochs").cast("int") + F.coalesce(once_more, F.lit(False)).cast("int"))
 
 
 def mix_table(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -124,7 +120,7 @@ def mix_table(docs: DataFrame, seed: int = 7) -> DataFrame:
     digest = written(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(seed).alias("_key")), "mix-sizes"
     )
-    return _planned(digest, digest).select(
+    return digest.join(mix_plan(digest), F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "doc_id", "size", "source_size", "target", (copies() * F.col("size")).cast("long").alias("taken")
     )
 
@@ -133,8 +129,9 @@ def mix_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it."""
     keyed = docs.withColumn("_key", row_key(seed))
     digest = written(keyed.select("source", "_key", word_count(F.col("text")).alias("size")), "mix-sizes")
+    plan = mix_plan(digest).drop("source_size", "target")
     return (
-        _planned(keyed, digest)
+        keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("_copies", copies())
         .where("_copies > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
