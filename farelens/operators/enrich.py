@@ -2,8 +2,8 @@
 
 The region comes from the current catalog row of (origin, destination); a
 route the catalog does not know is kept with region ``Unknown``. The catalog
-is a small dimension, broadcast after its size is checked, so attaching the
-region never shuffles the fares.
+is a small dimension that Spark broadcasts by its size, so attaching the region
+then shuffles no fares.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Revenue metrics: yield per kilometre and revenue per available seat-km.
 
 Yield is the mean fare over the catalog's great-circle distance; RASK is
-yield times the month's seat load factor. Both dimensions are small and
-broadcast after their size is checked; fares are aggregated first.
+yield times the month's seat load factor. Both dimensions are small, and
+Spark broadcasts them by their size; fares are aggregated first.
 """
 
 from __future__ import annotations
