@@ -80,28 +80,28 @@ def likeness(left: str, right: str) -> Column:
 
 
 def in_a_circle(sizes: DataFrame) -> DataFrame:
-    """For rows of (``doc_id``, ``n_chars``): the next row's id and the previous row's id and size, by id.
+    """For rows of (``row``, ``n_chars``): the next ``row``, and the previous ``row`` and its size, in order.
 
-    The last row's next is the first. Rows are sorted in ranges; only each
+    The last one's next is the first. Rows are sorted in ranges; only each
     range's first and last row pass through one task.
     """
-    ranged = written(sizes.repartitionByRange("doc_id").withColumn("_range", F.spark_partition_id()), "id-ranges")
-    row = F.struct("doc_id", "n_chars")
-    edges = ranged.groupBy("_range").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    ranged = written(sizes.repartitionByRange("row").withColumn("_range", F.spark_partition_id()), "id-ranges")
+    one = F.struct("row", "n_chars")
+    edges = ranged.groupBy("_range").agg(F.min(one).alias("low"), F.max(one).alias("high"))
     by_range, everywhere = Window.orderBy("_range"), Window.partitionBy()
     edges = edges.select(
         "_range",
         F.coalesce(F.lead("low").over(by_range), F.min("low").over(everywhere)).alias("_after"),
         F.coalesce(F.lag("high").over(by_range), F.max("high").over(everywhere)).alias("_before"),
     )
-    inner = Window.partitionBy("_range").orderBy("doc_id")
+    inner = Window.partitionBy("_range").orderBy("row")
     return (
-        ranged.withColumn("_next", F.lead(row).over(inner))
-        .withColumn("_prior", F.lag(row).over(inner))
+        ranged.withColumn("_next", F.lead(one).over(inner))
+        .withColumn("_prior", F.lag(one).over(inner))
         .join(edges, "_range")
         .select(
-            "doc_id",
-            F.coalesce("_next", "_after")["doc_id"].alias("next_id"),
+            "row",
+            F.coalesce("_next", "_after")["row"].alias("next_row"),
             F.coalesce("_prior", "_before").alias("prior"),
         )
     )
@@ -113,34 +113,42 @@ def fingerprint_table(docs: DataFrame) -> DataFrame:
     The edit replaces the last half of a text by the first as many characters
     of the next document's. Returns doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next: how like its
-    own fingerprint the edited text's and the next document's are. Ids have to
-    be unique.
+    own fingerprint the edited text's and the next document's are.
+
+    Documents follow each other by id, those without one last, and by a hash
+    of the text where ids are equal. Rows equal in id and text are one
+    document: it has one place in the order, and each of its rows is returned.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64(text).alias("hash"))
+    texts = docs.select(row.alias("row"), text.alias("text"))
     own = written(
-        with_fingerprint(texts.withColumn("n_chars", F.char_length("text").cast("long")), "text", "fingerprint").drop("text"),
+        with_fingerprint(texts.withColumn("n_chars", F.char_length("text").cast("long")), "text", "fingerprint")
+        .drop("text").dropDuplicates(["row"]),
         "fingerprints",
     )
-    circle = written(in_a_circle(own.select("doc_id", "n_chars")), "neighbours")
+    circle = written(in_a_circle(own.select("row", "n_chars")), "neighbours")
     half = F.floor(F.col("prior.n_chars") / 2).cast("int")
-    given = texts.join(circle, "doc_id").select(
-        F.col("prior.doc_id").alias("doc_id"), F.substring("text", F.lit(1), half).alias("_given")
+    given = (
+        texts.join(circle, "row")
+        .select(F.col("prior.row").alias("row"), F.substring("text", F.lit(1), half).alias("_given"))
+        .dropDuplicates(["row"])
     )
     n_chars = F.char_length("text")
     edited = (
-        texts.join(given, "doc_id")
-        .select("doc_id", F.concat(F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 2).cast("int")), "_given").alias("_edited"))
+        texts.join(given, "row")
+        .select("row", F.concat(F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 2).cast("int")), "_given").alias("_edited"))
         .withColumn("edited_sha256", F.sha2("_edited", 256))
     )
-    after = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
+    after = own.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("_next"))
     return (
         with_fingerprint(edited, "_edited", "edited_fingerprint")
         .drop("_edited")
-        .join(own, "doc_id")
-        .join(circle.select("doc_id", "next_id"), "doc_id")
-        .join(after, "next_id")
+        .join(own, "row")
+        .join(circle.select("row", "next_row"), "row")
+        .join(after, "next_row")
         .select(
-            "doc_id",
+            "row.doc_id",
             "n_chars",
             "edited_sha256",
             "fingerprint",

@@ -7,10 +7,11 @@ on their full n-gram sets. Documents with equal sets are joined once, as one.
 Buckets of at most SMALL_BUCKET texts list all their pairs. In a larger
 bucket each text is first compared with the bucket's most central text, the one
 that shares the most buckets with others. That ties nearly all texts of a group
-into one class. Those still outside are then compared with every text of the
-bucket that is in another class, so each similar pair that shares a band ends
-up in one class, while a large group of similar texts is not compared pair by
-pair. Only texts that share bands without being similar enough are.
+into one class. Texts of different classes are then joined on the n-grams by
+which they differ from the centre, the rarest first: similar texts have to
+share some of these. So each similar pair that shares a band ends up in one
+class, while neither a large group of similar texts nor one of texts that
+are not quite similar is compared pair by pair.
 
 The links of a text are counted within its class, where all sets are compared
 with each other. Blocks of a class meet in separate tasks, and each returns one
@@ -38,14 +39,20 @@ from farelens.llm.tables import bit_filter, in_filter, map_batches, written
 
 GRAM = 5
 THRESHOLD = 0.8
+# Sets at the threshold differ in this share of their summed sizes.
+DIFFERENCE = (1 - THRESHOLD) / (1 + THRESHOLD)
 RECALL = 0.998
 BAND_ROWS = 6
-SMALL_BUCKET = 100
+SMALL_BUCKET = 8
 # A class is compared in blocks of about so many sets, or so many n-grams if those are fewer sets.
 BLOCK_SETS = 256
 BLOCK_GRAMS = 1 << 20
 # N-grams looked at together when sets are compared.
 GRAMS_AT_ONCE = 1 << 12
+# The filter that finds texts whose sets are compared has at least so many bits for each, so at most
+# one other text in 16 passes too. It never takes more than 32 MB; beyond that more texts pass.
+FILTER_BITS_EACH = 16
+MAX_FILTER_BITS = 1 << 28
 # Bits of an n-gram's hash that are kept within its document's set.
 GRAM_BITS = 44
 
@@ -149,39 +156,74 @@ def _alike_in_size(pairs: DataFrame) -> DataFrame:
     )
 
 
-def first_pairs(buckets: DataFrame) -> DataFrame:
+def with_centre(large: DataFrame) -> DataFrame:
+    """Each bucket's rows with its most central set and that one's size, as ``centre`` and ``n2``."""
+    shares = large.groupBy("set").agg(F.sum("size").alias("shares"))
+    centre = large.join(shares, "set").groupBy("bucket").agg(F.max(F.struct("shares", "set", "n")).alias("centre"))
+    return large.join(centre.select("bucket", F.col("centre.set").alias("centre"), F.col("centre.n").alias("n2")), "bucket")
+
+
+def first_pairs(small: DataFrame, large: DataFrame) -> DataFrame:
     """All pairs of each small bucket, and each set of a large one with the bucket's centre."""
-    small = buckets.where(F.col("size") <= SMALL_BUCKET).select("bucket", "set", "n")
+    small = small.select("bucket", "set", "n")
     other = small.select("bucket", F.col("set").alias("set2"), F.col("n").alias("n2"))
-    large = buckets.where(F.col("size") > SMALL_BUCKET)
-    shares = large.groupBy("set").agg(F.sum("size").alias("shares"))
-    centre = (
-        large.join(shares, "set").groupBy("bucket").agg(F.max(F.struct("shares", "set", "n")).alias("centre"))
-        .select("bucket", F.col("centre.set").alias("set2"), F.col("centre.n").alias("n2"))
-    )
     listed = small.join(other, "bucket").where("set < set2").select("set", "n", "set2", "n2")
     return _alike_in_size(
-        listed.unionByName(large.join(centre, "bucket").where("set <> set2").select("set", "n", "set2", "n2"))
+        listed.unionByName(large.where("set <> centre").select("set", "n", F.col("centre").alias("set2"), "n2"))
     )
 
 
-def remaining_pairs(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of large buckets whose sets are not in one class yet.
+def differences(large: DataFrame, roots: DataFrame, grams: DataFrame) -> DataFrame:
+    """The rarest n-grams that only one of a set and its bucket's centre has, for buckets of more than one class.
 
-    Most sets of a bucket are in its main class. Only the others are paired,
-    with every set of another class.
+    ``differ`` is the number of all such n-grams of the set, ``place`` the
+    position of this one among them, the rarest first.
     """
     classes = roots.withColumnRenamed("node", "set")
-    large = buckets.where(F.col("size") > SMALL_BUCKET).join(classes, "set", "left")
-    large = written(large.select("bucket", "set", "n", F.coalesce("root", "set").alias("root")), "bucket-classes")
-    main = (
-        large.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-        .groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("classes"))
-        .where("classes > 1").select("bucket", F.col("main.root").alias("main"))
+    members = written(
+        large.join(classes, "set", "left").select("bucket", "centre", "set", "n", F.coalesce("root", "set").alias("root")),
+        "bucket-classes",
+    )
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    members = members.join(mixed, "bucket", "left_semi").select("centre", "set", "n", "root").distinct()
+    own, middle = grams.select("set", F.col("grams").alias("own")), grams.select(F.col("set").alias("centre"), F.col("grams").alias("middle"))
+    apart = F.array_union(F.array_except("own", "middle"), F.array_except("middle", "own"))
+    lists = (
+        members.join(own, "set").join(middle, "centre")
+        .select("centre", "set", "n", "root", apart.alias("apart")).dropDuplicates(["centre", "set"])
+    )
+    entries = written(lists.select("centre", "set", "n", "root", F.explode("apart").alias("gram")), "differences")
+    shared = entries.groupBy("centre", "gram").agg(F.count("*").alias("often")).where("often > 1")
+    ranked = (
+        entries.join(shared, ["centre", "gram"], "left")
+        .groupBy("centre", "set", "n", "root")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "gram"))).alias("ranked"))
+    )
+    # No similar set is larger than n / THRESHOLD, so the first shared n-gram is never further back.
+    reach = F.floor(DIFFERENCE * (1 + 1 / THRESHOLD) * F.col("n") + 1e-6).cast("int") + 1
+    return (
+        ranked.select("centre", "set", "n", "root", F.size("ranked").alias("differ"), F.posexplode(F.slice("ranked", 1, reach)).alias("place", "one"))
+        .where("one.often > 1")
+        .select("centre", "one.gram", "set", "n", "root", "differ", "place")
+    )
+
+
+def remaining_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs of sets around one centre that can be similar, but are in different classes so far.
+
+    Two sets differ in the n-grams by which only one of them differs from the
+    centre. Similar sets differ in at most DIFFERENCE of their summed sizes, so
+    they have to share the rest of these n-grams: at least one, since no two
+    sets similar to the centre are in different classes. The first they share
+    has at least as many places behind it in both lists.
+    """
+    other = rare.select("centre", "gram", *[F.col(c).alias(f"{c}2") for c in ("set", "n", "root", "differ", "place")])
+    shared = F.ceil((F.col("differ") + F.col("differ2") - DIFFERENCE * (F.col("n") + F.col("n2"))) / 2 - 1e-6)
+    return _alike_in_size(
+        rare.join(other, ["centre", "gram"])
+        .where("set < set2 and root <> root2")
+        .where(F.least(F.col("differ") - F.col("place"), F.col("differ2") - F.col("place2")) >= shared)
     )
-    others = large.join(main, "bucket").where("root <> main")
-    every = large.select("bucket", F.col("set").alias("set2"), F.col("n").alias("n2"), F.col("root").alias("root2"))
-    return _alike_in_size(others.join(every, "bucket").where("root <> root2"))
 
 
 def verified(pairs: DataFrame, grams: DataFrame) -> DataFrame:
@@ -201,13 +243,17 @@ def similar_sets(docs: DataFrame, digest: DataFrame, bands: int) -> tuple[DataFr
     sets = written(digest.select("set", "n", "bands", "_key").dropDuplicates(["set"]), "gram-sets")
     buckets = written(shared_buckets(sets, bands), "buckets")
     wanted = buckets.select("set").distinct().join(sets, "set").select(F.col("set").bitwiseXOR(F.col("_key")).alias("one"))
+    wanted = written(wanted, "wanted-sets")
+    bits = min(MAX_FILTER_BITS, 1 << (FILTER_BITS_EACH * wanted.count() + 1024).bit_length())
     grams = written(
-        map_batches(docs.select("_key", "text"), _reader(bit_filter(wanted, "one")), "set long, grams array<long>"),
+        map_batches(docs.select("_key", "text"), _reader(bit_filter(wanted, "one", bits)), "set long, grams array<long>"),
         "grams",
     )
-    links = written(verified(written(first_pairs(buckets), "gram-pairs"), grams), "similar")
-    roots = components(links)
-    more = written(verified(written(remaining_pairs(buckets, roots), "gram-pairs"), grams), "similar")
+    large = written(with_centre(buckets.where(F.col("size") > SMALL_BUCKET)), "large-buckets")
+    pairs = written(first_pairs(buckets.where(F.col("size") <= SMALL_BUCKET), large), "gram-pairs")
+    roots = components(written(verified(pairs, grams), "similar"))
+    rare = written(differences(large, roots, grams), "rare-differences")
+    more = written(verified(written(remaining_pairs(rare), "gram-pairs"), grams), "similar")
     return components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more)), grams
 
 

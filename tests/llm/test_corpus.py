@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import random
 import re
@@ -9,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from farelens.llm import (
     components,
@@ -124,6 +126,25 @@ def test_classes_match_brute_force_in_large_buckets(spark, monkeypatch):
     assert len({(found[i], expected[i]) for i in range(80)}) == len(set(found.values())) == len(set(expected))
 
 
+def test_texts_that_are_not_quite_similar_are_hardly_compared(spark):
+    """One bucket of 150 edited copies: most are 0.5 to 0.75 alike, some are a second copy of an edited one."""
+    rng, base = random.Random(8), list(range(300))
+    sets = []
+    for i in range(150):
+        source = sets[rng.randrange(len(sets))] if i % 10 == 9 else base
+        gone = set(rng.sample(range(300), 12 if source is not base else rng.randrange(45, 90)))
+        sets.append([1000 * (i + 1) + k if k in gone else gram for k, gram in enumerate(source)])
+    grams = spark.createDataFrame(list(enumerate(sets)), "set long, grams array<long>")
+    bucket = spark.createDataFrame([(1, i, 300, 150) for i in range(150)], "bucket long, set long, n int, size long")
+    large = ngram_join.with_centre(bucket).cache()
+    no_roots = spark.createDataFrame([], "node long, root long")
+    centre = large.first().centre
+    found = {(r.a, r.b) for r in ngram_join.remaining_pairs(ngram_join.differences(large, no_roots, grams)).collect()}
+    alike = lambda a, b: len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))
+    expected = {(i, k) for k in range(150) for i in range(k) if centre not in (i, k) and alike(sets[i], sets[k])}
+    assert expected and expected <= found and len(found) < 150
+
+
 def test_links_match_brute_force_in_large_buckets(spark, monkeypatch):
     """Drifting texts, some of them also in capitals or twice; copies of a text are one text."""
     monkeypatch.setattr(ngram_join, "SMALL_BUCKET", 3)
@@ -215,15 +236,21 @@ def test_tokens_are_attributed_once():
 
 
 def test_fingerprints(spark, docs, nothing):
-    unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    rows = {r.doc_id: r for r in fingerprints.fingerprint_table(unique).collect()}
-    assert len(rows) == 9 and fingerprints.fingerprint_table(nothing).count() == 0
+    """The table has one row twice and one without an id; a second text with id 8 is added."""
+    extra = _prose(11, 25)
+    found = fingerprints.fingerprint_table(docs.select("doc_id", "text").union(spark.createDataFrame([(8, extra)], "doc_id long, text string"))).collect()
+    assert len(found) == 12 and fingerprints.fingerprint_table(nothing).count() == 0
+    order = [(r[0], r[1] or "") for r in _rows()[:9]] + [(8, extra)]
+    signed = lambda text: (xxhash.xxh64_intdigest(text.encode(), 42) + (1 << 63)) % (1 << 64)
+    order = sorted(order, key=lambda r: (r[0], signed(r[1]))) + [(None, _rows()[-1][1])]
+    expected = []
+    for i, (doc_id, text) in enumerate(order):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + order[(i + 1) % len(order)][1][:half]
+        expected += [(doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest())] * (2 if doc_id == 0 else 1)
+    assert collections.Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in found) == collections.Counter(expected)
+    rows = {r.doc_id: r for r in found}
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1.0 and rows[1].near_next > 0.8
-    texts = {r[0]: r[1] or "" for r in _rows() if r[0] is not None}
-    for i in texts:
-        half = len(texts[i]) // 2
-        edited = texts[i][: len(texts[i]) - half] + texts[(i + 1) % 9][:half]
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
 def test_personal_data(spark, nothing):
