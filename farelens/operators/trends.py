@@ -150,6 +150,13 @@ def cheapest_offers(fares: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def below_earlier_days(daily: DataFrame) -> DataFrame:
+    """The days whose ``min_fare`` is below that of all earlier days of the route and horizon, with ``prev_low`` and ``drop``."""
+    earlier = Window.partitionBy(*ROUTE_HORIZON).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+    lows = daily.withColumn("prev_low", F.min("min_fare").over(earlier)).where("min_fare < prev_low")
+    return lows.withColumn("drop", F.col("prev_low") - F.col("min_fare"))
+
+
 def record_low_fares(fares: DataFrame) -> DataFrame:
     """Days on which a route's fare at a horizon fell below all earlier days', with the offer to book.
 
@@ -159,19 +166,14 @@ def record_low_fares(fares: DataFrame) -> DataFrame:
     """
     keys = [*ROUTE_HORIZON, "fetch_date"]
     priced = fares.where("price_total is not null").withColumn("fetch_date", fetch_date())
-    earlier = Window.partitionBy(*ROUTE_HORIZON).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
-    records = (
-        priced.groupBy(*keys).agg(F.min("price_total").alias("min_fare"))
-        .withColumn("prev_low", F.min("min_fare").over(earlier))
-        .where("min_fare < prev_low")
-    )
+    records = below_earlier_days(priced.groupBy(*keys).agg(F.min("price_total").alias("min_fare")))
     offers = priced.select(*keys, F.col("price_total").alias("min_fare"), "id", "airline", "departure_date")
     first = F.min(F.struct("id", "airline", "departure_date")).alias("best")
     return (
         records.join(offers, [*keys, "min_fare"])
-        .groupBy(*keys, "min_fare", "prev_low")
+        .groupBy(*keys, "min_fare", "prev_low", "drop")
         .agg(first)
-        .select(*keys, "min_fare", "prev_low", (F.col("prev_low") - F.col("min_fare")).alias("drop"), "best.id", "best.airline", "best.departure_date")
+        .select(*keys, "min_fare", "prev_low", "drop", "best.id", "best.airline", "best.departure_date")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farelens.functions.prices import MISSING, OK, UNPARSEABLE
 from farelens.operators import fx, ingest, planning, quality
 from farelens.sources import landed
-from farelens.sources.store import FareStore
+from farelens.sources.store import OFFER_COUNTS, FareStore
 from farelens.sources.tables import read_table
 from farelens.sources.workspace import fresh_folder, shared_root
 
@@ -155,21 +155,32 @@ class CollectionResult:
     counts: dict = field(default_factory=dict)
 
 
-def _counts(requests: DataFrame) -> dict:
-    attempts = requests.select("request_id", F.explode_outer("attempts").alias("a"))
-    clean = F.col("a.error").isNull() & F.col("a.mode_rank").isNotNull()
+def _offer_counts(requests: DataFrame) -> DataFrame:
+    """Offers by verdict of each request's error-free attempts."""
+    clean = F.filter("attempts", lambda a: a["error"].isNull())
+    verdicts = F.flatten(F.transform(clean, lambda a: F.coalesce(a["offers"]["verdict"], F.array().cast("array<string>"))))
+    count = lambda verdict: F.coalesce(F.array_size(F.filter(verdicts, lambda v: v == verdict)), F.lit(0)).cast("long")
+    return requests.select(
+        F.col("request_id").alias("id"),
+        count(OK).alias("offers_ok"),
+        count(MISSING).alias("offers_missing"),
+        count(UNPARSEABLE).alias("offers_unparseable"),
+        F.to_date("fetched_at").alias("fetch_date"),
+    )
 
-    def verdicts(v: str):
-        n = F.coalesce(F.array_size(F.filter("a.offers", lambda o: o["verdict"] == v)), F.lit(0))
-        return F.sum(F.when(clean, n).otherwise(0)).cast("long").alias(f"offers_{v}")
 
-    row = attempts.agg(
-        F.count_distinct("request_id").alias("requests"),
-        verdicts(OK),
-        verdicts(MISSING),
-        verdicts(UNPARSEABLE),
-    ).first()
-    return row.asDict() if row else {}
+def _unknown(responses: DataFrame, log: DataFrame) -> DataFrame:
+    """The responses of requests that are not in the fetch log yet.
+
+    Ids alone are compared with the log. The range of new ids then keeps the
+    offers of older requests from being read, and nothing is read without any.
+    """
+    log_day = F.to_date(F.coalesce("completed_at", "fetched_at"))
+    new = _not_stored(responses.select("request_id").distinct(), "request_id", log, _days(responses, log_day)).checkpoint()
+    first, last = new.agg(F.min("request_id"), F.max("request_id")).first()
+    if first is None:
+        return responses.where(F.lit(False))
+    return responses.where(F.col("request_id").between(first, last)).join(new, "request_id", "left_semi")
 
 
 def ingest_batch(
@@ -181,9 +192,9 @@ def ingest_batch(
 ) -> CollectionResult:
     """Process landed responses not yet in the fetch log into the stored tables.
 
-    A fare's id and a log row's id follow from the request, so a row is
-    written only if its id is not stored yet: first the fares, then the offer
-    counts, then the log. A run that stopped anywhere on this way, with any part
+    A fare's id and the ids of offer counts and log rows follow from the
+    request, so a row is written only if its id is not stored yet: first the
+    fares, then the offer counts, then the log. A run that stopped anywhere on this way, with any part
     of its files committed, is completed by the next run, also when that one
     sees other requests. The new requests are cut from their lineage with a
     reliable ``checkpoint()``, so nothing re-reads the tables it changes.
@@ -193,9 +204,8 @@ def ingest_batch(
     """
     shared_root(spark)
     store.init_tables(spark)
-    requests = ingest.distinct_requests(responses, cap)
-    log_day = F.to_date(F.coalesce("completed_at", "fetched_at"))
-    new = _not_stored(requests, "request_id", store.read_fetch_log(spark, with_layout=True), _days(responses, log_day)).checkpoint()
+    landed = _unknown(responses, store.read_fetch_log(spark, with_layout=True))
+    new = ingest.distinct_requests(landed, cap).checkpoint()
     batch_id = new.agg(F.min("request_id")).first()[0]
     if batch_id is None:
         empty = store.read_fares(spark, with_layout=True).where(F.lit(False))
@@ -203,8 +213,9 @@ def ingest_batch(
     days = _days(new, F.to_date("fetched_at"))
     fares = ingest.fare_rows(new, fx.fx_rates(quotes, new.select("run_date")))
     store.append_fares(_not_stored(fares, "id", store.read_fares(spark, with_layout=True), days), batch_id)
-    counts = _counts(new)
-    store.write_counts(spark, batch_id, counts)
+    offers = _offer_counts(new)
+    store.append_offer_counts(_not_stored(offers, "id", store.read_offer_counts(spark), days), batch_id)
+    counts = offers.agg(F.count("*").alias("requests"), *[F.sum(name).alias(name) for name in OFFER_COUNTS]).first().asDict()
     log.info("collection batch %s: %s", batch_id, counts)
     store.append_fetch_log(ingest.fetch_log_build(new), batch_id)
     ids = new.select("request_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators.cleanup import KEPT, fare_verdicts
 from farelens.operators.repricing import repriced_fares
+from farelens.operators.sketches import monthly_price_summaries, quarter_percentiles
 from farelens.sources.store import FareStore
 from farelens.sources.tables import read_table
 from farelens.sources.workspace import fresh_folder
@@ -62,3 +63,11 @@ def fares_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     sorted_out = fares.join(fare_verdicts(fares), "id").withColumn("trusted", F.col("verdict") == KEPT)
     sorted_out.write.partitionBy("trusted").parquet(folder)
     return spark.read.schema(sorted_out.schema).parquet(folder).select("id", "verdict")
+
+
+def monthly_fare_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a price summary per route, horizon and month as a table; return rolling quarters' percentiles read from it."""
+    summaries = monthly_price_summaries(read_table(spark, data_dir, "fares"))
+    folder = fresh_folder(spark, "price-summaries")
+    summaries.write.partitionBy("month").parquet(folder)
+    return quarter_percentiles(spark.read.schema(summaries.schema).parquet(folder))

@@ -12,7 +12,7 @@ from farelens.plans.collection import with_request_keys
 from farelens.sources.store import FareStore
 from farelens.sources.tables import landing, read_table
 from farelens.sources.workspace import fresh_folder
-from farelens.streaming import ingest, rollups
+from farelens.streaming import alerts, ingest, rollups
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,13 @@ def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = rollups.start_health_rollup(spark, folder, table, f"{work}/progress", file_pattern=pattern)
     query.awaitTermination()
     return rollups.read_rollup(spark, table, rollups.HEALTH_ROLLUP)
+
+
+def record_low_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fares into a table of record-low days; return the table."""
+    work = fresh_folder(spark, "record-lows")
+    table = f"{work}/alerts"
+    folder, pattern = landing(spark, data_dir, "fares")
+    query = alerts.start_record_lows(spark, folder, table, f"{work}/progress", file_pattern=pattern)
+    query.awaitTermination()
+    return alerts.read_alerts(spark, table)

@@ -1,6 +1,6 @@
-"""The stored tables: fare observations and the fetch log, as Parquet.
+"""The stored tables: fare observations, the fetch log and the offer counts of ingested requests, as Parquet.
 
-Both tables share one layout, partitioned by ``fetch_date`` (the UTC date of
+All tables share one layout, partitioned by ``fetch_date`` (the UTC date of
 ``fetched_at``) and ``batch_id``:
 
 * ``fetch_date`` lets date-bounded reports prune partitions;
@@ -25,8 +25,8 @@ from farelens.sources.schemas import FARE_COLUMNS, FARES, FETCH_LOG, FETCH_LOG_C
 PARTITION_COLUMNS = ["fetch_date", "batch_id"]
 APPEND_BATCH = -1
 
-COUNTS = ["requests", "offers_ok", "offers_missing", "offers_unparseable"]
-_COUNTS_SCHEMA = f"batch_id long, {', '.join(f'{name} long' for name in COUNTS)}"
+OFFER_COUNTS = ["offers_ok", "offers_missing", "offers_unparseable"]
+_COUNTS_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ["id", *OFFER_COUNTS]])
 
 FARES_REQUIRED = ["fetched_at", "origin", "destination", "departure_date", "days_ahead"]
 FETCH_LOG_REQUIRED = ["fetched_at", "route", "days_ahead", "status"]
@@ -58,13 +58,14 @@ class FareStore:
 
     @property
     def counts_path(self) -> str:
-        return f"{self.root.rstrip('/')}/ingest_counts"
+        return f"{self.root.rstrip('/')}/offer_counts"
 
     def init_tables(self, spark: SparkSession) -> FareStore:
-        """Create both tables if absent; existing rows are left alone."""
+        """Create the tables if absent; existing rows are left alone."""
         for path, schema in (
             (self.fares_path, FARES),
             (self.fetch_log_path, FETCH_LOG),
+            (self.counts_path, _COUNTS_SCHEMA),
         ):
             empty = spark.createDataFrame([], _stored_schema(schema))
             empty.write.mode("ignore").partitionBy(*PARTITION_COLUMNS).parquet(path)
@@ -88,14 +89,13 @@ class FareStore:
         """Append fetch log rows with defaults ``n_records = 0``, ``message = ''``."""
         _write(prepare_fetch_log(log, batch_id), self.fetch_log_path, PARTITION_COLUMNS)
 
-    def write_counts(self, spark: SparkSession, batch_id: int, counts: dict[str, int]) -> None:
-        """Store a batch's offer counts, replacing those of an earlier attempt at it."""
-        row = spark.createDataFrame([(batch_id, *map(counts.get, COUNTS))], _COUNTS_SCHEMA)
-        _write(row, self.counts_path, ["batch_id"], replace=True)
+    def append_offer_counts(self, counts: DataFrame, batch_id: int) -> None:
+        """Append the offer counts of requests, one row each, with the ``fetch_date`` of the request."""
+        _write(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), self.counts_path, PARTITION_COLUMNS)
 
-    def read_counts(self, spark: SparkSession) -> DataFrame:
-        """Requests and usable, missing and unparseable offers of every ingest batch."""
-        return spark.read.schema(_COUNTS_SCHEMA).parquet(self.counts_path)
+    def read_offer_counts(self, spark: SparkSession) -> DataFrame:
+        """Usable, missing and unparseable offers of every ingested request."""
+        return spark.read.schema(_stored_schema(_COUNTS_SCHEMA)).parquet(self.counts_path)
 
 
 def _required(columns: list[str], table: str) -> list[Column]:
@@ -140,13 +140,8 @@ def prepare_fetch_log(log: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _write(df: DataFrame, path: str, partitions: list[str], replace: bool = False) -> None:
+def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
     # Rebalance on the partition columns: adaptive execution then packs small
     # days into few files and splits a large day over several tasks, instead
     # of every task writing a small file for every day it holds.
-    writer = df.hint("rebalance", *partitions).write.partitionBy(*partitions)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+    df.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("append").parquet(path)

@@ -138,7 +138,7 @@ def _start(
     return writer.start()
 
 
-def _file_stream(
+def file_stream(
     spark: SparkSession,
     landing_dir: str,
     schema: T.StructType,
@@ -163,7 +163,7 @@ def start_daily_rollup(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``table_dir`` holding the daily fare rollup of the landed fare files."""
-    stream = _file_stream(spark, landing_dir, FARES, file_pattern, max_files_per_trigger)
+    stream = file_stream(spark, landing_dir, FARES, file_pattern, max_files_per_trigger)
     return _start(spark, stream, daily_fare_rollup, table_dir, FARE_ROLLUP, FARE_ROLLUP_KEYS, checkpoint_dir, available_now)
 
 
@@ -177,5 +177,5 @@ def start_health_rollup(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``table_dir`` holding the daily health per route of the landed log files."""
-    stream = _file_stream(spark, landing_dir, FETCH_LOG, file_pattern, max_files_per_trigger)
+    stream = file_stream(spark, landing_dir, FETCH_LOG, file_pattern, max_files_per_trigger)
     return _start(spark, stream, daily_route_health, table_dir, HEALTH_ROLLUP, HEALTH_KEYS, checkpoint_dir, available_now)

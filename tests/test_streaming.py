@@ -108,6 +108,7 @@ def test_health_stream_equals_batch(spark):
 def test_half_written_batch_is_replaced_on_replay(spark):
     from farelens.operators import fx
     from farelens.operators import ingest as ops
+    from farelens.plans import collection
 
     work = fresh_folder(spark, "test-replay")
     store = FareStore(f"{work}/tables").init_tables(spark)
@@ -117,6 +118,7 @@ def test_half_written_batch_is_replaced_on_replay(spark):
     requests = ops.distinct_requests(rows)
     fares = ops.fare_rows(requests, fx.fx_rates(quotes, requests.select("run_date")))
     store.append_fares(fares.where("request_id = 1 or id % 3 <> 0"), 1)
+    store.append_offer_counts(collection._offer_counts(requests).where("id < 6"), 1)
     store.append_fetch_log(ops.fetch_log_build(requests).where("id = 1"), 1)
     # Before the rerun, more requests landed, one of them with a lower id.
     result = ingest_batch(spark, B.responses(spark, _requests(0, 12)), quotes, store)
@@ -125,8 +127,10 @@ def test_half_written_batch_is_replaced_on_replay(spark):
     assert result.batch_id == 0
     assert _sorted(store.read_fares(spark)) == _sorted(whole.read_fares(spark))
     assert _sorted(store.read_fetch_log(spark)) == _sorted(whole.read_fetch_log(spark))
-    counts = whole.read_counts(spark).first()
-    assert (counts.requests, counts.offers_missing) == (12, 9)
+    counts = _sorted(store.read_offer_counts(spark).select("id", "offers_ok", "offers_missing"))
+    assert counts == [(i, 2 if i % 5 else 0, 1 if i % 5 else 0) for i in range(12)]
+    again = ingest_batch(spark, B.responses(spark, _requests(0, 12)), quotes, store)
+    assert again.batch_id is None and store.read_offer_counts(spark).count() == 12
 
 
 def test_large_request_ids_are_recovered(spark):
