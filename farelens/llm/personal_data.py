@@ -1,12 +1,14 @@
 """Find personal data: e-mail and IP addresses, payment cards and phone numbers.
 
 Strict patterns and checks give the base spans, which always stay. Looser
-patterns propose more: e-mail addresses spelled out, and phone numbers without
-a country code. Three labelers vote on every span, base or not: one for the strict
-pattern, one for known prefixes and endings, one for cue words just before it.
-Expectation-maximisation estimates from all votes how reliable each labeler
-is, and from that how likely each pattern of votes is personal data. A logistic
-model of the span's own shape and surroundings is trained on these
+patterns propose more: e-mail and IP addresses written so that programs miss
+them, IPv6 addresses, card numbers with other separators, and phone numbers
+without a country code. Three labelers vote on every span, base or not: one
+checks its normal form against the strict rules, one knows domain endings,
+networks, card issuers and dialling codes, and one looks for cue words just
+before it. Expectation-maximisation estimates from all votes how reliable each
+labeler is, and from that how likely each pattern of votes is personal data. A
+logistic model of the span's own shape and surroundings is trained on these
 likelihoods and decides which proposed spans are added.
 
 Votes and shapes are counted per combination in Spark; only these counts, at
@@ -19,6 +21,8 @@ rows get equal results. Offsets are in characters, the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,52 +40,103 @@ BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSED = {
-    "email": r"(?i)\b[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?[a-z0-9-]{1,63})++",
-    "phone": r"(?<![+0-9(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9-])",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+(?: ?[\[({]at[\])}] ?| at | @ )[a-z0-9-]{1,63}+(?:(?: ?[\[({]dot[\])}] ?| dot |\.)[a-z0-9-]{1,63}+)++",
+    "ip": r"(?i)(?<![0-9a-f:.])(?:[0-9]{1,3}(?:\[\.\][0-9]{1,3}){3}|[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}|[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){1,5}::(?:[0-9a-f]{1,4})?)(?![0-9a-f:])",
+    "card": r"(?<![\w./])[0-9]{4}([./_])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![./_]?\w)",
+    "phone": r"(?<![\w+(./-])(?:\(0?[0-9]{2,4}\) ?|0[0-9]{1,4}[ /.-]|[2-9][0-9]{2}[.-])[0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\w-])",
 }
-# Common mail endings, private and documentation networks, card issuers' first digits, country codes.
+# Generic and country endings of domain names.
+DOMAINS = (
+    "com org net edu gov mil int info biz name pro io ai app dev cloud online shop site eu "
+    "ar at au be bg br ca ch cl cn co cz de dk ee eg es fi fr gr hk hr hu id ie il in is it jp ke kr lt lu lv ma me "
+    "mx my ng nl no nz pe ph pl pt ro rs ru sa se sg si sk th tr tw ua uk us uy ve vn za"
+)
+# Dialling codes of countries.
+DIALLING = (
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 "
+    "90 91 92 93 94 95 98 212 213 216 218 234 254 351 352 353 354 358 359 370 371 372 380 381 385 386 420 421 852 886 966 971 972"
+)
+# Also private, documentation and assigned IPv6 networks, card issuers' first digits, and area codes.
 KNOWN = {
-    "email": r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk)$",
-    "ip": r"^(10|127|172|192|198|203)\.",
-    "card": r"^(4|5[1-5]|3[47]|6011|65)",
-    "phone": r"^(\+(1|33|34|44|49)|\(?[2-9])",
+    "email": rf"(?i)[. \])}}]({DOMAINS.replace(' ', '|')})$",
+    "ip": r"(?i)^(10|127|172|192|198|203)\b|^(2[0-9a-f]{3}|fe80|f[cd][0-9a-f]{2}):",
+    "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)",
+    "phone": rf"^(\+({DIALLING.replace(' ', '|')})|\(?0[1-9]|\(?[2-9][0-9]{{2}}\b)",
 }
+# Words that announce each kind in English, German, Spanish and French.
 CUES = {
-    "email": r"(?i)(e-?mail|mail|contact|write|reach)\W*\w*\W*$",
-    "ip": r"(?i)(ip|host|server|address|from)\W*\w*\W*$",
-    "card": r"(?i)(card|visa|master|credit|pay)\W*\w*\W*$",
-    "phone": r"(?i)(phone|tel|call|mobile|fax|cell)\W*\w*\W*$",
+    "email": r"(?i)(mail|contact|write|reach|kontakt|schreib\w*|correo|contacto|courriel)\W*\w*\W*$",
+    "ip": r"(?i)\b(ip|ipv6|host|server|address|from|adresse|servidor|serveur)\W*\w*\W*$",
+    "card": r"(?i)(card|visa|master|credit|pay|karte|tarjeta|carte)\W*\w*\W*$",
+    "phone": r"(?i)(phone|\btel|\bcall|mobile|fax|\bcell|telefon|anruf|mobil|handy|tel[eé]fono|m[oó]vil|t[eé]l)\W*\w*\W*$",
 }
 CONTEXT = 24
-VOTES = ("strict", "known", "cue")
+VOTES = ("valid", "known", "cue")
 SHAPE = ("parted", "wordlike", "separated", "long")
+# Spans handled together: lists grow within a block, so the work stays in proportion to the spans of a text.
+BLOCK = 256
+_SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
-def spans(text: str, pattern: str) -> Column:
-    """Matches of ``pattern`` from left to right: an array of (start, end, value).
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    The pieces between the matches give their places.
-    """
-    at = F.struct(F.lit(0).alias("place"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
-    def add(had: Column, pair: Column) -> Column:
-        start = had["place"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("place"), F.concat(had["found"], F.array(span)).alias("found"))
+def _blocks(items: Column) -> Column:
+    starts = lambda them: F.sequence(F.lit(1), F.greatest(F.size(them), F.lit(1)), F.lit(BLOCK))
+    return _once(items, lambda them: F.transform(starts(them), lambda start: F.slice(them, start, BLOCK)))
+
+
+def spans(text: str, pattern: str) -> Column:
+    """Matches of ``pattern`` from left to right, with the text just before and after each.
 
+    The pieces between the matches give their places and surroundings.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.when(F.col(text).rlike(pattern), F.aggregate(pairs, at, add)["found"]).otherwise(none)
+    matches = F.arrays_zip(
+        found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"), F.slice(gaps, 2, F.size(found)).alias("next")
+    )
+    state = lambda place, items: F.struct(place.alias("place"), items.alias("found"))
+
+    def add(had: Column, match: Column) -> Column:
+        start = had["place"] + F.char_length(match["gap"])
+        end = start + F.char_length(match["value"])
+        span = F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            match["value"].alias("value"),
+            F.right(match["gap"], F.lit(CONTEXT)).alias("before"),
+            F.left(match["next"], F.lit(1)).alias("after"),
+        )
+        return state(end, F.concat(had["found"], F.array(span)))
+
+    def add_block(had: Column, block: Column) -> Column:
+        return F.aggregate(
+            F.array(F.aggregate(block, state(had["place"], F.array().cast(_SPANS)), add)),
+            had,
+            lambda before, new: state(new["place"], F.concat(before["found"], F.array(new["found"]))),
+        )
+
+    start = state(F.lit(0), F.array().cast(f"array<{_SPANS}>"))
+    none = F.array().cast(_SPANS)
+    return F.when(F.col(text).rlike(pattern), F.flatten(F.aggregate(_blocks(matches), start, add_block)["found"])).otherwise(none)
+
+
+def normal_form(kind: str, value: Column) -> Column:
+    """A span as the strict rules expect it."""
+    if kind == "email":
+        at = F.regexp_replace(value, r"(?i) ?[\[({]at[\])}] ?| at | @ ", "@")
+        return F.regexp_replace(at, r"(?i) ?[\[({]dot[\])}] ?| dot ", ".")
+    return F.regexp_replace(value, r"\[\.\]", ".") if kind == "ip" else value
 
 
 def passes(kind: str, value: Column) -> Column:
     """Whether a match of the base pattern is kept."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
-        return F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255)
+        return F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
     if kind == "card":
         return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
@@ -89,16 +144,22 @@ def passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _described(text: Column, kind: str, span: Column, strict: bool) -> Column:
+def _valid(kind: str, value: Column) -> Column:
+    """Whether the normal form of a proposed span keeps the strict rules; an IPv6 address has rules of its own."""
+    normal = normal_form(kind, value)
+    if kind == "email":
+        return normal.rlike(f"^{BASE[kind]}$")
+    return value.contains(":") | passes(kind, normal) if kind == "ip" else passes(kind, normal)
+
+
+def _described(kind: str, span: Column, strict: bool) -> Column:
     """A span with its labelers' votes and its shape, each 0 or 1."""
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
-    beside = F.substring(text, span["end"] + 1, F.lit(1))
     flags = {
-        "strict": F.lit(strict),
+        "valid": F.lit(True) if strict else F.coalesce(_valid(kind, span["value"]), F.lit(False)),
         "known": span["value"].rlike(KNOWN[kind]),
-        "cue": before.rlike(CUES[kind]),
-        "parted": (before == "") | before.rlike(r"\s$"),
-        "wordlike": beside.rlike(r"\w"),
+        "cue": span["before"].rlike(CUES[kind]),
+        "parted": (span["before"] == "") | span["before"].rlike(r"\s$"),
+        "wordlike": span["after"].rlike(r"\w"),
         "separated": span["value"].rlike(r"[ ().-]"),
         "long": F.char_length(span["value"]) > 12,
     }
@@ -114,19 +175,25 @@ def candidates(docs: DataFrame) -> DataFrame:
     """doc_id and the arrays ``base`` and ``proposed`` of described spans; a proposed span never overlaps a base span."""
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.select(
-        "*",
+        "doc_id",
         *[spans("text", BASE[kind]).alias(f"_{kind}") for kind in KINDS],
         *[spans("text", PROPOSED[kind]).alias(f"_more_{kind}") for kind in PROPOSED],
     )
-    describe = lambda column, kind, strict: F.transform(column, lambda s: _described(F.col("text"), kind, s, strict))
+    describe = lambda column, kind, strict: F.transform(column, lambda s: _described(kind, s, strict))
     kept = lambda kind: F.filter(f"_{kind}", lambda s: passes(kind, s["value"]))
     base = [describe(kept(kind), kind, True) for kind in KINDS]
     more = [describe(F.col(f"_more_{kind}"), kind, False) for kind in PROPOSED]
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    # Each block of base spans with the stretch of text that it covers.
+    covered = F.transform(
+        _blocks(F.col("base")),
+        lambda block: F.struct(F.array_min(block["start"]).alias("start"), F.array_max(block["end"]).alias("end"), block.alias("spans")),
+    )
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    hit = lambda blocks, s: F.exists(blocks, lambda block: meets(block, s) & F.exists(block["spans"], lambda b: meets(b, s)))
+    apart = _once(covered, lambda blocks: F.filter("proposed", lambda s: ~hit(blocks, s)))
     return (
-        found.withColumn("base", F.concat(*base))
-        .withColumn("proposed", F.concat(*more))
-        .select("doc_id", "base", F.filter("proposed", apart).alias("proposed"))
+        found.select("doc_id", F.concat(*base).alias("base"), F.concat(*more).alias("proposed"))
+        .select("doc_id", "base", apart.alias("proposed"))
     )
 
 
