@@ -4,7 +4,8 @@ A gated recurrent network reads the UTF-8 bytes in both directions and labels
 every position; a document's probabilities are the mean over its positions.
 The network is trained in numpy by backpropagation through time, on a bounded
 sample of labelled documents. To read texts quickly, their bytes are laid side
-by side in rows of SPAN bytes that advance together.
+by side in rows of SPAN bytes that advance together. One task trains the network;
+only its weights reach the driver.
 
 Null texts and texts without a letter get ``und`` and score 0, and so does
 every text if no labelled document exists. Repeated rows get equal results.
@@ -28,6 +29,8 @@ SPAN = 64
 BLOCK = 1 << 18
 # Different texts per language that the network is trained on at most, those with the smallest hashes.
 TRAINING_ROWS = 400
+# Characters of each of them that it reads at most: a stretch from a place that the text's hash decides.
+STRETCH = 4096
 STEPS = 300
 BATCH = 256
 UNKNOWN = "und"
@@ -173,18 +176,49 @@ def has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights of a network trained on all rows, one array each."""
+    rows = [batch for batch in batches if batch.num_rows]
+    if not rows:
+        return
+    sample = pa.Table.from_batches(rows).sort_by([("_hash", "ascending"), ("lang", "ascending")])
+    labels = sample["lang"].to_pylist()
+    langs = sorted(set(labels))
+    texts = [np.frombuffer(text.encode(), np.uint8) for text in sample["text"].to_pylist()]
+    tagger = ByteTagger(len(langs)).fit(texts, np.array([langs.index(x) for x in labels]))
+    names, arrays = zip(*tagger.weights.items(), strict=True)
+    columns = [
+        pa.array([langs] * len(names), pa.list_(pa.string())),
+        pa.array(names, pa.string()),
+        pa.array([w.shape[1] for w in arrays], pa.int32()),
+        pa.array([w.ravel().astype(np.float32) for w in arrays], pa.list_(pa.float32())),
+    ]
+    yield pa.RecordBatch.from_arrays(columns, ["langs", "name", "width", "weights"])
+
+
 def learn(docs: DataFrame) -> tuple[list[str], ByteTagger | None]:
-    """Languages and a trained network from rows of (``text``, ``lang``)."""
+    """Languages and a trained network from rows of (``text``, ``lang``).
+
+    Hashes are ranked in 64 parts of each language first, so the last ranking
+    sees a bounded number of them.
+    """
     usable = docs.where(F.col("lang").isNotNull() & has_letter()).withColumn("_hash", F.xxhash64("text", F.lit(9)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
-    drawn = usable.select("lang", "_hash").distinct().withColumn("_rank", rank).where(F.col("_rank") <= TRAINING_ROWS)
-    chosen = usable.join(F.broadcast(drawn.select("lang", "_hash")), ["lang", "_hash"], "left_semi")
-    sample = chosen.dropDuplicates(["lang", "_hash"]).toArrow().sort_by([("_hash", "ascending"), ("lang", "ascending")])
-    langs = sorted(set(sample["lang"].to_pylist()))
-    if not langs:
+    drawn = usable.select("lang", "_hash").distinct()
+    for group in (["lang", F.pmod("_hash", F.lit(64))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("_hash"))
+        drawn = drawn.withColumn("_rank", rank).where(F.col("_rank") <= TRAINING_ROWS).drop("_rank")
+    start = F.pmod("_hash", F.greatest(F.char_length("text") - STRETCH, F.lit(0)) + 1).cast("int") + 1
+    sample = (
+        usable.join(F.broadcast(drawn), ["lang", "_hash"], "left_semi")
+        .select("lang", "_hash", F.substring("text", start, F.lit(STRETCH)).alias("text"))
+        .dropDuplicates(["lang", "_hash"])
+    )
+    model = map_batches(sample.repartition(1), _train, "langs array<string>, name string, width int, weights array<float>").collect()
+    if not model:
         return [], None
-    texts = [np.frombuffer(text.encode(), np.uint8) for text in sample["text"].to_pylist()]
-    return langs, ByteTagger(len(langs)).fit(texts, np.array([langs.index(x) for x in sample["lang"].to_pylist()]))
+    tagger = ByteTagger(len(model[0].langs))
+    tagger.weights = {row.name: np.array(row.weights, np.float32).reshape(-1, row.width) for row in model}
+    return list(model[0].langs), tagger
 
 
 def _predictor(langs: list[str], tagger: ByteTagger | None) -> Callable:
