@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -29,6 +31,38 @@ def test_each_near_pair_is_found_once():
     assert sorted(found) == expected
 
 
+def test_a_crowded_index_takes_little_memory():
+    """All words share their first half."""
+    words = ["and" + "".join(x) for x in product("abcdefghij", repeat=4)]
+    tracemalloc.start()
+    try:
+        found, _ = spelling.near_words(words, np.ones(len(words), bool), True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(words) * 4 * 9
+    assert peak < 60e6
+
+
+def test_blocks_stay_small_when_words_share_their_ends(spark):
+    """Each part of such a bucket still meets each other one once."""
+    rows = [("and" + "".join(x) + "tion", 5) for x in product("abcdefgh", repeat=3)]
+    blocks = spelling.in_blocks(spark.createDataFrame(rows, "word string, n long"), 1, 20).toPandas()
+    assert blocks.groupby(spelling.BLOCK).size().max() < 200
+    for _, way in blocks.groupby("from_start"):
+        met = way[way["asked"]].merge(way[way["indexed"]], on=spelling.BLOCK)
+        assert len(met) == len(rows) ** 2 == len(met[["word_x", "word_y"]].drop_duplicates())
+
+
+@pytest.mark.parametrize("block_words", [1 << 16, 20])
+def test_near_words_of_neighbouring_lengths(spark, block_words):
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choice("ab") for _ in range(rng.randrange(7, 13))) for _ in range(900)})
+    near = {w: sum(abs(len(x) - len(w)) < 2 and x != w and _near(w, x) for x in words) for w in words}
+    found = spelling.with_near_words(spark.createDataFrame([(w, 2) for w in words], "word string, n long"), block_words).collect()
+    assert {r.word: r.n_near for r in found} == near and len(found) == len(words)
+
+
 @pytest.mark.parametrize("block_words", [1 << 16, 20])
 def test_variants_match_a_plain_reading(spark, monkeypatch, block_words):
     monkeypatch.setattr(spelling.with_near_words, "__defaults__", (block_words,))
